@@ -87,9 +87,9 @@ def salary_distribution(dim: DataFrame, day) -> DataFrame:
     """Per department on ``day``: n, min, interpolated quartiles and max of salary."""
     staff = staff_on(dim, day).filter(F.col("salary").isNotNull())
     q = exact_percentiles(staff, ["department"], "salary", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-    ext = staff.groupBy("department").agg(F.min("salary").alias("min_salary"),
-                                          F.max("salary").alias("max_salary"))
-    return (q.join(ext, "department")
+    ext = staff.groupBy(F.col("department").alias("_dept")).agg(
+        F.min("salary").alias("min_salary"), F.max("salary").alias("max_salary"))
+    return (q.join(ext, q.department.eqNullSafe(ext._dept))
              .select("department", "n", "min_salary", "p25", "p50", "p75", "max_salary"))
 
 
@@ -192,14 +192,14 @@ def salary_rank_within_department(dim: DataFrame) -> DataFrame:
     counts = staff.groupBy("department", "salary").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy("department").orderBy("salary")
     counts = counts.select(
-        "department", "salary",
+        F.col("department").alias("_dept"), F.col("salary").alias("_sal"),
         F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_lower"),
         F.sum("_c").over(Window.partitionBy("department")).alias("_n"))
-    joined = staff.join(counts, [staff.department.eqNullSafe(counts.department),
-                                 staff.salary == counts.salary])
-    pct = F.when(counts._n == 1, F.lit(0.0)).otherwise(counts._lower / (counts._n - 1))
-    return joined.select(staff.emp_id, staff.department, staff.salary, pct.alias("pct_rank"))
+    joined = staff.join(counts, F.col("department").eqNullSafe(F.col("_dept"))
+                        & (F.col("salary") == F.col("_sal")))
+    pct = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise(F.col("_lower") / (F.col("_n") - 1))
+    return joined.select("emp_id", "department", "salary", pct.alias("pct_rank"))
 
 
 # ---------------------------------------------------------------------------
