@@ -54,39 +54,65 @@ def normalize_events(elems: DataFrame) -> DataFrame:
                         *[J.text_at(v, k).alias(k) for k in EVENT_KEYS])
 
 
-def typed_fields(elems: DataFrame, extra: tuple = ()) -> DataFrame:
-    """Elements with their raw texts and typed values side by side.
+def element_check(element) -> tuple[dict, dict, F.Column]:
+    """Raw texts, typed values and the reject reason of one element's JSON text.
 
-    Adds the ``reject_reason`` of the first broken rule: missing_field,
-    bad_value, then too_long; null when the element may be staged.
+    The reason is the first broken rule: missing_field, bad_value, then
+    too_long; null when the element may be staged. Works on any column,
+    including the element variable of a higher-order array function.
     """
-    v = J.parse(F.col("element"))
+    v = J.parse(element)
     raw = {k: J.text_at(v, k) for k in EVENT_KEYS}
-    event_id = E.coerce_uuid(raw["event_id"])
-    ts = E.coerce_timestamp(raw["timestamp"])
-    emp_id = J.integer_at(v, "emp_id")
-    salary = J.decimal_at(v, "new_salary")
+    typed = {
+        "event_id": E.coerce_uuid(raw["event_id"]),
+        "event_timestamp": E.coerce_timestamp(raw["timestamp"]),
+        "emp_id": J.integer_at(v, "emp_id"),
+        "new_salary": J.decimal_at(v, "new_salary"),
+    }
     missing = None
     for k in REQUIRED_KEYS:
         m = ~J.has_value(v, k)
         missing = m if missing is None else missing | m
-    bad = (event_id.isNull() | ts.isNull() | emp_id.isNull()
-           | (J.has_value(v, "new_salary") & salary.isNull()))
+    bad = (typed["event_id"].isNull() | typed["event_timestamp"].isNull()
+           | typed["emp_id"].isNull()
+           | (J.has_value(v, "new_salary") & typed["new_salary"].isNull()))
     too_long = (F.coalesce(F.length(raw["event_type"]) > S.EVENT_TYPE_MAX_LEN, F.lit(False))
                 | F.coalesce(F.length(raw["new_role"]) > S.TEXT_MAX_LEN, F.lit(False))
                 | F.coalesce(F.length(raw["new_department"]) > S.TEXT_MAX_LEN, F.lit(False)))
     reason = (F.when(missing, F.lit(S.MISSING_FIELD)).when(bad, F.lit(S.BAD_VALUE))
               .when(too_long, F.lit(S.TOO_LONG)))
+    return raw, typed, reason
+
+
+def typed_fields(elems: DataFrame, extra: tuple = ()) -> DataFrame:
+    """Elements with their raw texts, typed values and ``reject_reason`` side by side."""
+    raw, typed, reason = element_check(F.col("element"))
     return elems.select(
         "file_path", "landed_at", F.col("pos").cast("int").alias("pos"), "element", *extra,
         raw["event_id"].alias("raw_event_id"),
-        event_id.alias("event_id"), ts.alias("event_timestamp"), emp_id.alias("emp_id"),
-        raw["event_type"].alias("event_type"), salary.alias("new_salary"),
+        typed["event_id"].alias("event_id"), typed["event_timestamp"].alias("event_timestamp"),
+        typed["emp_id"].alias("emp_id"),
+        raw["event_type"].alias("event_type"), typed["new_salary"].alias("new_salary"),
         raw["new_role"].alias("new_role"), raw["new_department"].alias("new_department"),
         raw["details"].alias("new_hire_details"),
         reason.alias("reject_reason"))
 
 
+def delivery_counts(deliveries: DataFrame) -> DataFrame:
+    """Per delivery: file day, elements read, elements that pass the rules, malformed flag.
+
+    Counted inside the row with array functions, so it needs no explode and
+    also works on a stream.
+    """
+    d = with_elements(deliveries)
+    loaded = F.size(F.filter("elements", lambda e: element_check(e)[2].isNull()))
+    return d.select(
+        E.file_day("file_path").alias("day"),
+        F.coalesce(F.size("elements"), F.lit(0)).alias("n_read"),
+        F.coalesce(loaded, F.lit(0)).alias("n_loaded"),
+        F.col("elements").isNull().cast("int").alias("n_malformed"))
+
+
 def serialize_hire_details(elems: DataFrame) -> DataFrame:
     """Each element's nested hire object as JSON text, null when absent or null."""
     v = J.parse(F.col("element"))
