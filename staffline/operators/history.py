@@ -38,6 +38,7 @@ from staffline import schemas as S
 from staffline.functions import json_fields as J
 from staffline.functions.events import event_date, normalized_type, type_rank
 from staffline.operators.keys import assign_surrogate_keys
+from staffline.session import materialize
 
 OPEN, TERM, CHANGE = "open", "term", "change"
 ORDER = ["ts", "rank", "event_id"]
@@ -87,10 +88,9 @@ def split_duplicates(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, dups
 
 
-def hire_payload_usable(payload) -> F.Column:
-    """A hire payload is usable when it is a JSON object of scalars whose
-    salary, if given, fits decimal(10,2)."""
-    v = J.parse(payload)
+def hire_payload_usable(v) -> F.Column:
+    """A hire payload (as VARIANT) is usable when it is a JSON object of scalars
+    whose salary, if given, fits decimal(10,2)."""
     salary_ok = ~J.has_value(v, "salary") | J.decimal_at(v, "salary").isNotNull()
     return J.is_object(v) & J.all_values_scalar(v) & salary_ok
 
@@ -99,18 +99,22 @@ def classify_events(log: DataFrame) -> DataFrame:
     """Normalize types and attach the fold columns to each logged event.
 
     Adds ``_reason`` for events refused before the fold (unknown_type,
-    bad_value); the rest carry ``kind`` and the attributes they set.
+    bad_value); the rest carry ``kind`` and the attributes they set. The
+    hire payload is parsed once into its own column and read from there.
     """
     typ = normalized_type("event_type")
+    prepared = log.withColumn("_type", typ).withColumn(
+        "_v", F.when(F.col("_type") == "HIRE", J.parse(F.col("new_hire_details"))))
+    typ = F.col("_type")
+    v = F.col("_v")
     rank = type_rank(typ)
-    v = J.parse(F.col("new_hire_details"))
     hire = typ == "HIRE"
     reason = (F.when(rank.isNull(), F.lit(S.UNKNOWN_TYPE))
-              .when(hire & ~hire_payload_usable(F.col("new_hire_details")), F.lit(S.BAD_VALUE)))
+              .when(hire & ~hire_payload_usable(v), F.lit(S.BAD_VALUE)))
     kind = (F.when(hire, F.lit(OPEN)).when(typ == "TERMINATION", F.lit(TERM))
             .otherwise(F.lit(CHANGE)))
     change = typ.isin(*S.CHANGE_TYPES)
-    return log.select(
+    return prepared.select(
         "emp_id",
         F.col("event_timestamp").alias("ts"),
         event_date("event_timestamp").alias("day"),
@@ -174,6 +178,19 @@ def decide_acceptance(events: DataFrame) -> DataFrame:
     return ev.withColumn("accepted", accepted).drop("_mark", "_before_in_day", "_carry")
 
 
+def _last_in_group(value: str, group: str, window) -> F.Column:
+    """Last non-null ``value`` over ``window`` counted only within the current ``group``.
+
+    ``group`` never decreases along the window's order, so the last
+    non-null (group, value) pair either belongs to the current group or to
+    an earlier one; no window over the group itself (and no extra sort) is
+    needed.
+    """
+    pair = F.when(F.col(value).isNotNull(), F.struct(F.col(group).alias("g"), F.col(value).alias("v")))
+    last = F.last(pair, ignorenulls=True).over(window)
+    return F.when(last["g"] == F.col(group), last["v"])
+
+
 def build_versions(accepted: DataFrame) -> DataFrame:
     """Turn accepted events into versions (without emp_sk).
 
@@ -187,9 +204,9 @@ def build_versions(accepted: DataFrame) -> DataFrame:
     acc = (accepted
            .withColumn("_seg", F.sum(is_open).over(w_day.rowsBetween(UNB, 0)))
            .withColumn("_next_kind_in", F.lead("kind").over(w_day)))
-    w_seg = Window.partitionBy(*CHUNK, "_seg").orderBy(*_order_cols()).rowsBetween(UNB, 0)
+    upto_here = w_day.rowsBetween(UNB, 0)
     for a in S.ATTRIBUTES:
-        acc = acc.withColumn("_f_" + a, F.last(a, ignorenulls=True).over(w_seg))
+        acc = acc.withColumn("_f_" + a, _last_in_group(a, "_seg", upto_here))
 
     # One row per employee-day: openers, first event and the attributes in
     # force at the end of the day's last segment.
@@ -205,11 +222,14 @@ def build_versions(accepted: DataFrame) -> DataFrame:
             .withColumn("_spell1", F.col("_spell0") + F.col("_opens"))
             .withColumn("_next_day", F.lead("day").over(w_emp))
             .withColumn("_next_first_kind", F.lead("_first_kind").over(w_emp)))
-    w_spell = Window.partitionBy("emp_id", "_spell1").orderBy("day").rowsBetween(UNB, 0)
-    for a in S.ATTRIBUTES:
-        days = days.withColumn("_r_" + a, F.last("_d_" + a, ignorenulls=True).over(w_spell))
+    # Attributes carried into a day: the last non-null value of earlier days
+    # whose closing spell is the spell the day opens in.
+    before = w_emp.rowsBetween(UNB, -1)
     for a in S.ATTRIBUTES:
-        days = days.withColumn("_c_" + a, F.lag("_r_" + a).over(w_emp))
+        pair = F.when(F.col("_d_" + a).isNotNull(),
+                      F.struct(F.col("_spell1").alias("g"), F.col("_d_" + a).alias("v")))
+        last = F.last(pair, ignorenulls=True).over(before)
+        days = days.withColumn("_c_" + a, F.when(last["g"] == F.col("_spell0"), last["v"]))
     days = days.select(*CHUNK, "_next_day", "_next_first_kind",
                        *["_c_" + a for a in S.ATTRIBUTES])
 
@@ -243,17 +263,29 @@ def fold(roster_rows: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFram
     return versions, decided.filter(F.col("log_id").isNotNull())
 
 
-def rebuild_history(roster: DataFrame, log: DataFrame, key_offset=0) -> HistoryResult:
+def rebuild_history(roster: DataFrame, log: DataFrame, key_offset=0,
+                    work_dir: str | None = None) -> HistoryResult:
     """Whole history from the roster and an event log (staged_events columns).
 
     The result has the dimension columns; ``emp_sk`` values are unique and
-    above ``key_offset``.
+    above ``key_offset``. With ``work_dir`` (a folder on the shared file
+    system) the classified and the decided events are written there and
+    read back, so writing the dimension and the rejects does not fold
+    twice, and a lost executor recomputes from those tables instead of
+    from the raw log.
     """
     kept, dups = split_duplicates(log)
     classified = classify_events(kept)
+    if work_dir:
+        classified = materialize(classified, f"{work_dir}/classified")
     refused = classified.filter(F.col("_reason").isNotNull())
     candidates = classified.filter(F.col("_reason").isNull()).drop("_reason")
-    versions, decided = fold(roster_events(roster), candidates)
+    ev = roster_events(roster).select(*FOLD_COLUMNS).unionByName(candidates.select(*FOLD_COLUMNS))
+    all_decided = decide_acceptance(ev)
+    if work_dir:
+        all_decided = materialize(all_decided, f"{work_dir}/decided")
+    versions = build_versions(all_decided.filter("accepted"))
+    decided = all_decided.filter(F.col("log_id").isNotNull())
     state_rejects = decided.filter(~F.col("accepted")).select(
         "log_id", "event_id", "emp_id", "event_type",
         F.when(F.col("kind") == OPEN, F.lit(S.ALREADY_ACTIVE))

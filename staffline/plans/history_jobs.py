@@ -8,6 +8,7 @@ returns what it wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from staffline.operators import merge as M
 from staffline.operators.ingest import ingest, max_log_id
 from staffline.operators.keys import assign_surrogate_keys
 from staffline.plans import point_in_time as pit
-from staffline.session import new_run_dir
+from staffline.session import new_run_dir, remove_own_folder
 from staffline.sources import storage, tables
 
 
@@ -95,9 +96,11 @@ def rebuild_and_publish(roster: DataFrame, log: DataFrame, out_dir: str, key_off
                         ) -> tuple[DataFrame, DataFrame]:
     """Rebuild the whole history, write it and its rejects, and read both back."""
     spark = roster.sparkSession
-    h = H.rebuild_history(roster, log, key_offset)
+    work = f"{out_dir}/_work/{uuid.uuid4().hex[:12]}"
+    h = H.rebuild_history(roster, log, key_offset, work_dir=work)
     path = storage.publish_version(h.dimension, f"{out_dir}/dimension")
     h.rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects/{path.rsplit('/', 1)[1]}")
+    remove_own_folder(spark, work)
     return (storage.read_version(spark, path),
             spark.read.parquet(f"{out_dir}/rejects/{path.rsplit('/', 1)[1]}"))
 

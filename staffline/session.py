@@ -44,3 +44,22 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/staffline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, path: str):
+    """Write ``df`` as Parquet to ``path`` (a shared folder) and read it back.
+
+    Cuts the lineage: later plans start from the written table, it is
+    computed once, and a lost executor does not recompute the plan above it.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created itself (never an input path)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)
