@@ -19,6 +19,7 @@ from staffline.functions import json_fields as J
 from staffline.functions.events import decimal_from_text
 from staffline.operators import history as H
 from staffline.operators import merge as M
+from staffline.operators.asof import versions_as_of
 from staffline.operators.ingest import ingest, max_log_id
 from staffline.operators.keys import assign_surrogate_keys
 from staffline.plans import point_in_time as pit
@@ -195,27 +196,15 @@ def missing_days(deliveries: DataFrame, staged: DataFrame) -> DataFrame:
 
 def enrich_events_as_of(history: DataFrame, staged: DataFrame) -> DataFrame:
     """Each staged event with the employee's department, role and salary as they
-    stood the day before it (one version per employee, as in the snapshots).
-
-    An as-of join: events and versions meet on ``(emp_id, day)`` after each
-    version is spread over the days it covers *among the event days of that
-    employee*, so only days that some event asks about are ever produced.
-    """
+    stood the day before it (one version per employee, as in the snapshots)."""
     ev = staged.select("log_id", "emp_id",
                        F.date_sub(event_date("event_timestamp"), 1).alias("day"))
     asked = ev.select("emp_id", "day").distinct()
-    v = history.select("emp_id", "emp_sk", "department", "role", "salary",
-                       "start_date", "end_date")
-    cand = v.join(asked, "emp_id").filter(
-        (F.col("start_date") <= F.col("day"))
-        & (F.col("end_date").isNull() | (F.col("end_date") > F.col("day"))))
-    chosen = (cand.groupBy("emp_id", "day")
-              .agg(F.max_by(F.struct("department", "role", "salary"),
-                            F.struct("start_date", "emp_sk")).alias("_v")))
-    return (ev.join(chosen, ["emp_id", "day"], "left")
-              .select("log_id", "emp_id", F.col("_v.department").alias("department_before"),
-                      F.col("_v.role").alias("role_before"),
-                      F.col("_v.salary").alias("salary_before")))
+    found = versions_as_of(history, asked, ["department", "role", "salary"])
+    return (ev.join(found, ["emp_id", "day"], "left")
+              .select("log_id", "emp_id", F.col("version.department").alias("department_before"),
+                      F.col("version.role").alias("role_before"),
+                      F.col("version.salary").alias("salary_before")))
 
 
 def quarter_ends(first_year: int, last_year: int) -> list[dt.date]:

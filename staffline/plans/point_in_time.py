@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline import schemas as S
+from staffline.operators.asof import headcount_by_day
 from staffline.operators.distribution import exact_percentiles
 from staffline.sources import tables
 
@@ -123,27 +124,13 @@ def calendar(spark, start, days: int) -> DataFrame:
         F.explode(F.sequence(s, F.date_add(s, int(days) - 1))).alias("day"))
 
 
-def days_valid_in(dim: DataFrame, first, last) -> DataFrame:
-    """Each version once per day of ``[first, last]`` on which it is valid."""
-    lo = F.greatest(F.col("start_date"), as_date(first))
-    hi = F.least(F.coalesce(F.date_sub(F.col("end_date"), 1), as_date(last)), as_date(last))
-    return (dim.filter(lo <= hi)
-               .withColumn("day", F.explode(F.sequence(lo, hi))))
-
-
 def headcount_timeline(dim: DataFrame, start, days: int) -> DataFrame:
-    """headcount_as_of for every day of a range in one job.
-
-    Each version is expanded to the days of the range it covers, one version
-    per employee and day is kept, and staff are counted per (day,
-    department). Exact for dimensions whose versions overlap, and every
-    step is a generator or a partially aggregated groupBy.
-    """
-    s = as_date(start)
-    e = F.date_add(s, int(days) - 1)
-    per_day = days_valid_in(dim, s, e)
-    chosen = one_version_per_employee(per_day, ["day"])
-    return chosen.groupBy("day", "department").agg(F.count(F.lit(1)).alias("headcount"))
+    """headcount_as_of for every day of a range in one job (see
+    :func:`staffline.operators.asof.headcount_by_day`)."""
+    import datetime as _dt
+    first = _dt.date.fromisoformat(str(start)[:10])
+    last = first + _dt.timedelta(days=int(days) - 1)
+    return headcount_by_day(dim, first.isoformat(), last.isoformat())
 
 
 def headcount_on_days(dim: DataFrame, days: list) -> DataFrame:
