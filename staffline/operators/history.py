@@ -178,17 +178,14 @@ def decide_acceptance(events: DataFrame) -> DataFrame:
     return ev.withColumn("accepted", accepted).drop("_mark", "_before_in_day", "_carry")
 
 
-def _last_in_group(value: str, group: str, window) -> F.Column:
-    """Last non-null ``value`` over ``window`` counted only within the current ``group``.
+def _pair(value: str, group: str) -> F.Column:
+    return F.when(F.col(value).isNotNull(),
+                  F.struct(F.col(group).alias("g"), F.col(value).alias("v")))
 
-    ``group`` never decreases along the window's order, so the last
-    non-null (group, value) pair either belongs to the current group or to
-    an earlier one; no window over the group itself (and no extra sort) is
-    needed.
-    """
-    pair = F.when(F.col(value).isNotNull(), F.struct(F.col(group).alias("g"), F.col(value).alias("v")))
-    last = F.last(pair, ignorenulls=True).over(window)
-    return F.when(last["g"] == F.col(group), last["v"])
+
+def _in_group(last_pair: str, group: str) -> F.Column:
+    """The value of a carried (group, value) pair when it belongs to ``group``."""
+    return F.when(F.col(last_pair)["g"] == F.col(group), F.col(last_pair)["v"])
 
 
 def build_versions(accepted: DataFrame) -> DataFrame:
@@ -198,15 +195,23 @@ def build_versions(accepted: DataFrame) -> DataFrame:
     carried forward inside a segment, and the next event. Across days, a
     per-employee scan of day summaries gives the spell and attributes
     carried in from earlier days, and the first event of the next day.
+
+    A value carried "within the current segment" is the last non-null
+    (segment, value) pair, kept only when its segment is the current one:
+    segments never decrease along the order, so no window over the segment
+    itself (and no extra sort) is needed. All window expressions of one
+    window spec are computed in a single ``select`` so Spark evaluates them
+    in one pass.
     """
     is_open = (F.col("kind") == OPEN).cast("int")
     w_day = Window.partitionBy(*CHUNK).orderBy(*_order_cols())
-    acc = (accepted
-           .withColumn("_seg", F.sum(is_open).over(w_day.rowsBetween(UNB, 0)))
-           .withColumn("_next_kind_in", F.lead("kind").over(w_day)))
+    acc = accepted.select("*", F.sum(is_open).over(w_day.rowsBetween(UNB, 0)).alias("_seg"),
+                          F.lead("kind").over(w_day).alias("_next_kind_in"))
     upto_here = w_day.rowsBetween(UNB, 0)
-    for a in S.ATTRIBUTES:
-        acc = acc.withColumn("_f_" + a, _last_in_group(a, "_seg", upto_here))
+    acc = acc.select("*", *[F.last(_pair(a, "_seg"), ignorenulls=True).over(upto_here)
+                            .alias("_l_" + a) for a in S.ATTRIBUTES])
+    acc = acc.select(*[c for c in acc.columns if not c.startswith("_l_")],
+                     *[_in_group("_l_" + a, "_seg").alias("_f_" + a) for a in S.ATTRIBUTES])
 
     # One row per employee-day: openers, first event and the attributes in
     # force at the end of the day's last segment.
@@ -216,22 +221,18 @@ def build_versions(accepted: DataFrame) -> DataFrame:
         F.min_by("kind", last_row).alias("_first_kind"),
         *[F.max_by("_f_" + a, last_row).alias("_d_" + a) for a in S.ATTRIBUTES])
     w_emp = Window.partitionBy("emp_id").orderBy("day")
-    days = (days
-            .withColumn("_spell0", F.coalesce(
-                F.sum("_opens").over(w_emp.rowsBetween(UNB, -1)), F.lit(0)))
-            .withColumn("_spell1", F.col("_spell0") + F.col("_opens"))
-            .withColumn("_next_day", F.lead("day").over(w_emp))
-            .withColumn("_next_first_kind", F.lead("_first_kind").over(w_emp)))
+    days = days.select("*", F.coalesce(F.sum("_opens").over(w_emp.rowsBetween(UNB, -1)),
+                                       F.lit(0)).alias("_spell0"),
+                       F.lead("day").over(w_emp).alias("_next_day"),
+                       F.lead("_first_kind").over(w_emp).alias("_next_first_kind"))
+    days = days.withColumn("_spell1", F.col("_spell0") + F.col("_opens"))
     # Attributes carried into a day: the last non-null value of earlier days
     # whose closing spell is the spell the day opens in.
     before = w_emp.rowsBetween(UNB, -1)
-    for a in S.ATTRIBUTES:
-        pair = F.when(F.col("_d_" + a).isNotNull(),
-                      F.struct(F.col("_spell1").alias("g"), F.col("_d_" + a).alias("v")))
-        last = F.last(pair, ignorenulls=True).over(before)
-        days = days.withColumn("_c_" + a, F.when(last["g"] == F.col("_spell0"), last["v"]))
+    days = days.select("*", *[F.last(_pair("_d_" + a, "_spell1"), ignorenulls=True).over(before)
+                              .alias("_l_" + a) for a in S.ATTRIBUTES])
     days = days.select(*CHUNK, "_next_day", "_next_first_kind",
-                       *["_c_" + a for a in S.ATTRIBUTES])
+                       *[_in_group("_l_" + a, "_spell0").alias("_c_" + a) for a in S.ATTRIBUTES])
 
     rows = acc.filter(F.col("kind") != TERM).join(days, CHUNK)
     carried = F.col("_seg") == 0

@@ -120,13 +120,15 @@ def apply_and_publish(prior: DataFrame, roster: DataFrame, log: DataFrame, batch
     write the batch's rejects and mark the batch applied."""
     spark = prior.sparkSession
     batch = log.filter(file_day("source_file") == F.lit(batch_day).cast("date"))
-    h = M.apply_event_batch(prior, roster, log, batch)
+    work = f"{out_dir}/_work/{uuid.uuid4().hex[:12]}"
+    h = M.apply_event_batch(prior, roster, log, batch, work_dir=work)
     path = storage.publish_version(h.dimension, f"{out_dir}/dimension")
     tag = path.rsplit("/", 1)[1]
     h.rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects/{tag}")
     spark.createDataFrame([(dt.date.fromisoformat(str(batch_day)[:10]), tag)],
                           "batch_day date, dimension_version string") \
         .write.mode("append").parquet(f"{out_dir}/applied_batches")
+    remove_own_folder(spark, work)
     return storage.read_version(spark, path)
 
 
@@ -339,20 +341,32 @@ def run_daily_history_update(spark, tables_dir, through_day="2025-12-31", out_di
                                 _out(spark, out_dir, "daily_history_update"))
 
 
-def run_enrich_events_as_of(spark, tables_dir):
-    staged = tables.staged_events(spark, tables_dir)
-    h = H.rebuild_history(tables.roster(spark, tables_dir), staged)
-    return enrich_events_as_of(h.dimension, staged)
+def _published_history(spark, tables_dir, out_dir, name) -> tuple[DataFrame, H.HistoryResult]:
+    """Rebuild once, publish it, and return the published dimension (read back)
+    with the accepted events materialized beside it, so reports that read the
+    history several times never fold twice."""
+    out = _out(spark, out_dir, name)
+    roster, staged = tables.roster(spark, tables_dir), tables.staged_events(spark, tables_dir)
+    work = f"{out}/_work"
+    h = H.rebuild_history(roster, staged, work_dir=work)
+    path = storage.publish_version(h.dimension, f"{out}/dimension")
+    return storage.read_version(spark, path), h
+
+
+def run_enrich_events_as_of(spark, tables_dir, out_dir=None):
+    dim, _ = _published_history(spark, tables_dir, out_dir, "enrich_events_as_of")
+    return enrich_events_as_of(dim, tables.staged_events(spark, tables_dir))
 
 
-def run_headcount_reconciliation(spark, tables_dir):
-    h = H.rebuild_history(tables.roster(spark, tables_dir), tables.staged_events(spark, tables_dir))
-    return headcount_reconciliation(h, quarter_ends(2022, 2025))
+def run_headcount_reconciliation(spark, tables_dir, out_dir=None):
+    dim, h = _published_history(spark, tables_dir, out_dir, "headcount_reconciliation")
+    return headcount_reconciliation(H.HistoryResult(dim, h.rejects, h.accepted),
+                                    quarter_ends(2022, 2025))
 
 
-def run_compare_histories(spark, tables_dir):
-    h = H.rebuild_history(tables.roster(spark, tables_dir), tables.staged_events(spark, tables_dir))
-    return compare_histories(h.dimension, tables.dimension(spark, tables_dir))
+def run_compare_histories(spark, tables_dir, out_dir=None):
+    dim, _ = _published_history(spark, tables_dir, out_dir, "compare_histories")
+    return compare_histories(dim, tables.dimension(spark, tables_dir))
 
 
 def _batch_steps(spark, tables_dir, day):
