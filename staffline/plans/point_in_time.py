@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staffline import schemas as S
 from staffline.operators.asof import headcount_by_day
-from staffline.operators.distribution import exact_percentiles
+from staffline.operators.distribution import exact_percentiles, value_ranks
 from staffline.sources import tables
 
 
@@ -171,21 +171,17 @@ def current_staff(dim: DataFrame) -> DataFrame:
 def salary_rank_within_department(dim: DataFrame) -> DataFrame:
     """Percent rank of each current employee's salary within the department.
 
-    rank = 1 + number of colleagues paid less. Colleagues are counted per
-    distinct salary first, so the ordered scan runs over distinct salaries
-    of a department, not over its employees.
+    rank = 1 + number of colleagues paid less. Colleagues paid less are
+    counted per distinct salary in equal-frequency bands (see
+    :func:`staffline.operators.distribution.value_ranks`), so no window
+    spans a whole department.
     """
     staff = current_staff(dim).filter(F.col("salary").isNotNull())
-    counts = staff.groupBy("department", "salary").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("department").orderBy("salary")
-    counts = counts.select(
-        F.col("department").alias("_dept"), F.col("salary").alias("_sal"),
-        F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_lower"),
-        F.sum("_c").over(Window.partitionBy("department")).alias("_n"))
-    joined = staff.join(counts, F.col("department").eqNullSafe(F.col("_dept"))
+    ranks = value_ranks(staff, ["department"], "salary").select(
+        F.col("department").alias("_dept"), F.col("salary").alias("_sal"), "_below", "_n")
+    joined = staff.join(ranks, F.col("department").eqNullSafe(F.col("_dept"))
                         & (F.col("salary") == F.col("_sal")))
-    pct = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise(F.col("_lower") / (F.col("_n") - 1))
+    pct = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise(F.col("_below") / (F.col("_n") - 1))
     return joined.select("emp_id", "department", "salary", pct.alias("pct_rank"))
 
 
