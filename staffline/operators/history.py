@@ -51,7 +51,8 @@ FOLD_COLUMNS = ["emp_id", "ts", "day", "rank", "event_id", "log_id", "event_type
 
 @dataclass
 class HistoryResult:
-    """A rebuilt history, the events it refused and the events it applied."""
+    """A rebuilt history, the events it refused and the events it applied
+    (roster openers included, with a null log_id)."""
     dimension: DataFrame
     rejects: DataFrame
     accepted: DataFrame
@@ -297,5 +298,6 @@ def rebuild_history(roster: DataFrame, log: DataFrame, key_offset=0,
                                            F.col("_reason").alias("reject_reason")))
                .unionByName(state_rejects))
     dim = assign_surrogate_keys(versions, key_offset).select(*S.DIMENSION_COLUMNS)
-    accepted = decided.filter("accepted").drop("accepted")
+    # Applied events, roster openers included (their log_id is null).
+    accepted = all_decided.filter("accepted").drop("accepted")
     return HistoryResult(dim, rejects, accepted)

@@ -220,7 +220,7 @@ def headcount_reconciliation(h: H.HistoryResult, days: list) -> DataFrame:
     The expected figures for all asked days come from one partially
     aggregated pass over the accepted events (one conditional sum per day).
     """
-    head = (pit.headcount_on_days(h.dimension, days).groupBy("day")
+    head = (pit.headcount_on_days(h.dimension, days, []).groupBy("day")
             .agg(F.count(F.lit(1)).alias("headcount")))
     delta = (F.when(F.col("kind") == H.OPEN, 1).when(F.col("kind") == H.TERM, -1).otherwise(0))
     acc = h.accepted.select("day", delta.alias("delta"))
@@ -236,13 +236,19 @@ def headcount_reconciliation(h: H.HistoryResult, days: list) -> DataFrame:
 
 
 def compare_histories(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Bag difference of two histories on every column but emp_sk (nulls equal)."""
+    """Bag difference of two histories on every column but emp_sk (nulls equal).
+
+    Each side is counted per distinct row first (partial aggregation), then
+    the counts meet in one full outer join on the null-safe row.
+    """
     cols = S.VERSION_COLUMNS
     l_cnt = left.groupBy(*cols).agg(F.count(F.lit(1)).alias("_l"))
-    r_cnt = right.groupBy(*cols).agg(F.count(F.lit(1)).alias("_r"))
-    cond = [l_cnt[c].eqNullSafe(r_cnt[c]) for c in cols]
+    r_cnt = (right.groupBy(*cols).agg(F.count(F.lit(1)).alias("_r"))
+             .select(*[F.col(c).alias("_r_" + c) for c in cols], "_r"))
+    cond = [F.col(c).eqNullSafe(F.col("_r_" + c)) for c in cols]
     j = l_cnt.join(r_cnt, cond, "full_outer")
-    key = [F.coalesce(l_cnt[c], r_cnt[c]).alias(c) for c in cols]
+    key = [F.when(F.col("_l").isNotNull(), F.col(c)).otherwise(F.col("_r_" + c)).alias(c)
+           for c in cols]
     lc = F.coalesce(F.col("_l"), F.lit(0))
     rc = F.coalesce(F.col("_r"), F.lit(0))
     d = j.select(*key, lc.alias("_lc"), rc.alias("_rc")).filter(F.col("_lc") != F.col("_rc"))

@@ -52,14 +52,22 @@ def one_version_per_employee(versions: DataFrame, group: list[str] | None = None
             .select(*group, "_v.*"))
 
 
-def staff_on(dim: DataFrame, day) -> DataFrame:
-    """One version per employee valid on ``day``."""
-    return one_version_per_employee(snapshot_as_of(dim, day))
+KEY_COLUMNS = ["emp_id", "emp_sk", "start_date", "end_date"]
+
+
+def needed(dim: DataFrame, cols) -> DataFrame:
+    """Project the interval keys and ``cols`` first, so the scan reads only those."""
+    return dim if cols is None else dim.select(*KEY_COLUMNS, *[c for c in cols if c not in KEY_COLUMNS])
+
+
+def staff_on(dim: DataFrame, day, cols=None) -> DataFrame:
+    """One version per employee valid on ``day`` (only ``cols`` carried when given)."""
+    return one_version_per_employee(snapshot_as_of(needed(dim, cols), day))
 
 
 def headcount_as_of(dim: DataFrame, day, by: str = "department") -> DataFrame:
     """Employees per ``by`` value on ``day`` (case, blanks and null kept as groups)."""
-    return (staff_on(dim, day).groupBy(by)
+    return (staff_on(dim, day, [by]).groupBy(by)
             .agg(F.count(F.lit(1)).alias("headcount")))
 
 
@@ -75,7 +83,7 @@ def rank_departments(dim: DataFrame, day) -> DataFrame:
 
 def salary_heatmap(dim: DataFrame, day) -> DataFrame:
     """Mean salary per (department, role) on ``day`` from an exact sum."""
-    staff = staff_on(dim, day)
+    staff = staff_on(dim, day, ["department", "role", "salary"])
     g = staff.groupBy("department", "role").agg(
         F.count(F.lit(1)).alias("headcount"),
         F.count("salary").alias("n_paid"),
@@ -86,7 +94,7 @@ def salary_heatmap(dim: DataFrame, day) -> DataFrame:
 
 def salary_distribution(dim: DataFrame, day) -> DataFrame:
     """Per department on ``day``: n, min, interpolated quartiles and max of salary."""
-    staff = staff_on(dim, day).filter(F.col("salary").isNotNull())
+    staff = staff_on(dim, day, ["department", "salary"]).filter(F.col("salary").isNotNull())
     q = exact_percentiles(staff, ["department"], "salary", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
     ext = staff.groupBy(F.col("department").alias("_dept")).agg(
         F.min("salary").alias("min_salary"), F.max("salary").alias("max_salary"))
@@ -101,7 +109,7 @@ def approx_salary_distribution(dim: DataFrame, day, accuracy: int = 10000) -> Da
     departments cost constant memory; each quartile is an actual salary
     within ``n / accuracy`` ranks of the exact one.
     """
-    staff = staff_on(dim, day).filter(F.col("salary").isNotNull())
+    staff = staff_on(dim, day, ["department", "salary"]).filter(F.col("salary").isNotNull())
     q = F.percentile_approx("salary", [0.25, 0.5, 0.75], accuracy)
     return (staff.groupBy("department")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
@@ -133,10 +141,10 @@ def headcount_timeline(dim: DataFrame, start, days: int) -> DataFrame:
     return headcount_by_day(dim, first.isoformat(), last.isoformat())
 
 
-def headcount_on_days(dim: DataFrame, days: list) -> DataFrame:
-    """headcount_as_of for a short list of days (quarter ends, month ends)."""
+def headcount_on_days(dim: DataFrame, days: list, cols=None) -> DataFrame:
+    """One version per employee and day for a short list of days (quarter ends, month ends)."""
     ds = F.array(*[as_date(d) for d in days])
-    valid = (dim.withColumn("day", F.explode(ds))
+    valid = (needed(dim, cols).withColumn("day", F.explode(ds))
                 .filter((F.col("start_date") <= F.col("day"))
                         & (F.col("end_date").isNull() | (F.col("end_date") > F.col("day")))))
     return one_version_per_employee(valid, ["day"])
@@ -144,7 +152,7 @@ def headcount_on_days(dim: DataFrame, days: list) -> DataFrame:
 
 def quarter_end_headcount(dim: DataFrame, year: int) -> DataFrame:
     days = [dt.date(year, 3, 31), dt.date(year, 6, 30), dt.date(year, 9, 30), dt.date(year, 12, 31)]
-    return (headcount_on_days(dim, days).groupBy("day", "department")
+    return (headcount_on_days(dim, days, ["department"]).groupBy("day", "department")
             .agg(F.count(F.lit(1)).alias("headcount")))
 
 
@@ -158,14 +166,16 @@ def month_ends(year: int) -> list[dt.date]:
 
 def payroll_cost_timeline(dim: DataFrame, year: int) -> DataFrame:
     """Headcount and exact total salary per department at each month end of ``year``."""
-    return (headcount_on_days(dim, month_ends(year)).groupBy("day", "department")
+    return (headcount_on_days(dim, month_ends(year), ["department", "salary"])
+            .groupBy("day", "department")
             .agg(F.count(F.lit(1)).alias("headcount"),
                  F.sum("salary").cast("decimal(20,2)").alias("total_salary")))
 
 
-def current_staff(dim: DataFrame) -> DataFrame:
+def current_staff(dim: DataFrame, cols=None) -> DataFrame:
     """One current version per employee: is_current true, latest start, greatest emp_sk."""
-    return one_version_per_employee(dim.filter(F.col("is_current") == F.lit(True)))
+    cur = dim.filter(F.col("is_current") == F.lit(True))
+    return one_version_per_employee(needed(cur, cols))
 
 
 def salary_rank_within_department(dim: DataFrame) -> DataFrame:
@@ -176,7 +186,7 @@ def salary_rank_within_department(dim: DataFrame) -> DataFrame:
     :func:`staffline.operators.distribution.value_ranks`), so no window
     spans a whole department.
     """
-    staff = current_staff(dim).filter(F.col("salary").isNotNull())
+    staff = current_staff(dim, ["department", "salary"]).filter(F.col("salary").isNotNull())
     ranks = value_ranks(staff, ["department"], "salary").select(
         F.col("department").alias("_dept"), F.col("salary").alias("_sal"), "_below", "_n")
     joined = staff.join(ranks, F.col("department").eqNullSafe(F.col("_dept"))
