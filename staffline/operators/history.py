@@ -253,18 +253,6 @@ def build_versions(accepted: DataFrame) -> DataFrame:
             .select(*S.VERSION_COLUMNS))
 
 
-def fold(roster_rows: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold roster openers and classified events into versions.
-
-    Returns ``(versions, decided)`` where ``decided`` holds every logged
-    event with its ``accepted`` flag.
-    """
-    ev = roster_rows.select(*FOLD_COLUMNS).unionByName(events.select(*FOLD_COLUMNS))
-    decided = decide_acceptance(ev)
-    versions = build_versions(decided.filter("accepted"))
-    return versions, decided.filter(F.col("log_id").isNotNull())
-
-
 def rebuild_history(roster: DataFrame, log: DataFrame, key_offset=0,
                     work_dir: str | None = None) -> HistoryResult:
     """Whole history from the roster and an event log (staged_events columns).

@@ -131,7 +131,7 @@ def run_stage_events(spark, tables_dir, out_dir=None):
     """Start a staging log from staged_events, append the ingested deliveries and read it back."""
     out = out_dir or new_run_dir(spark, "stage_events")
     staged = tables.staged_events(spark, tables_dir)
-    storage.stage(staged, f"{out}/staging", f"{out}/pending_existing")
+    storage.bulk_load(staged, f"{out}/staging")
     ing = ingest(tables.event_files(spark, tables_dir), max_log_id(staged))
     storage.stage(ing.kept, f"{out}/staging", f"{out}/pending_new")
     return storage.read_staging(spark, f"{out}/staging")

@@ -15,7 +15,6 @@ reads empties it. So:
 
 from __future__ import annotations
 
-import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,10 +56,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
 # Staging log
 
 
-def delivery_id(file_path: str, landed_at) -> str:
-    return hashlib.sha1(f"{file_path}|{landed_at}".encode()).hexdigest()[:16]
-
-
 def delivery_key() -> F.Column:
     """Column form of the delivery folder name: a hash of file path and landing time."""
     return F.substring(F.sha1(F.concat_ws("|", F.col("source_file"),
@@ -81,7 +76,9 @@ def stage(rows: DataFrame, staging_dir: str, pending_dir: str) -> list[str]:
     nothing twice. Returns the committed delivery folders.
     """
     spark = rows.sparkSession
+    # One task per delivery folder: one file per delivery instead of one per task and folder.
     (with_staging_partitions(rows.select(*S.STAGED_COLUMNS))
+        .repartition("batch_day", "delivery")
         .write.mode("errorifexists").partitionBy("batch_day", "delivery").parquet(pending_dir))
     committed = []
     for day_dir in sorted(d for d in list_dirs(spark, pending_dir) if d.startswith("batch_day=")):
@@ -95,6 +92,17 @@ def stage(rows: DataFrame, staging_dir: str, pending_dir: str) -> list[str]:
     return committed
 
 
+def bulk_load(rows: DataFrame, staging_dir: str) -> None:
+    """Start a new staging log from rows that are already staged elsewhere.
+
+    The log must not exist yet; the whole copy is one job commit, with the
+    same ``batch_day``/``delivery`` layout that later appends use.
+    """
+    (with_staging_partitions(rows.select(*S.STAGED_COLUMNS))
+        .repartition("batch_day", "delivery")
+        .write.mode("errorifexists").partitionBy("batch_day", "delivery").parquet(staging_dir))
+
+
 def read_staging(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The staging log with its ``batch_day`` partition column."""
     schema = T.StructType(S.STAGED_EVENT.fields + [T.StructField("batch_day", T.DateType()),
