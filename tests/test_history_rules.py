@@ -267,3 +267,22 @@ def test_batches_applied_in_order_equal_the_rebuild(spark):
 
 def file_day_of(row):
     return dt.date.fromisoformat(row["source_file"][-15:-5])
+
+
+def test_incremental_replay_lands_on_the_rebuild_and_resumes(spark, tmp_path):
+    from staffline.plans.history_jobs import incremental_replay
+    from staffline.sources import storage
+    log = Log()
+    log.add("PROMOTION", when=at(5), salary="110")
+    log.add("HIRE", emp=2, when=at(6), details=json.dumps({"department": "HR", "salary": 5}))
+    log.add("DEPARTMENT_TRANSFER", when=at(3), file_day=day(7), dept="Ops")
+    log.add("TERMINATION", emp=2, when=at(7))
+    r, lg = frames(spark, [seed()], log.rows)
+    out = str(tmp_path / "replay")
+    final = incremental_replay(r, lg, out).collect()
+    assert _bag(final) == _bag(rebuild_history(r, lg).dimension.collect())
+    assert len({x.emp_sk for x in final}) == len(final)
+    versions_before = storage.complete_versions(spark, out + "/dimension")
+    again = incremental_replay(r, lg, out).collect()
+    assert storage.complete_versions(spark, out + "/dimension") == versions_before
+    assert _bag(again) == _bag(final)
