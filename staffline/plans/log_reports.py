@@ -113,7 +113,7 @@ def run_assign_log_ids(spark, tables_dir):
 
 
 def run_load_audit(spark, tables_dir, start="2025-12-01", days=31):
-    return load_audit(tables.event_files(spark, tables_dir), pit.calendar(spark, start, days))
+    return load_audit(tables.event_files(spark, tables_dir), pit.date_calendar(spark, start, days))
 
 
 def run_ingest_event_files(spark, tables_dir, out_dir=None):

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline import schemas as S
+from staffline.functions.events import file_name_for
 from staffline.operators.asof import headcount_by_day
 from staffline.operators.distribution import exact_percentiles, value_ranks
 from staffline.sources import tables
@@ -132,6 +133,11 @@ def calendar(spark, start, days: int) -> DataFrame:
         F.explode(F.sequence(s, F.date_add(s, int(days) - 1))).alias("day"))
 
 
+def date_calendar(spark, start, days: int) -> DataFrame:
+    """Each day of the range with the name of the daily event file it expects."""
+    return calendar(spark, start, days).withColumn("file_name", file_name_for(F.col("day")))
+
+
 def headcount_timeline(dim: DataFrame, start, days: int) -> DataFrame:
     """headcount_as_of for every day of a range in one job (see
     :func:`staffline.operators.asof.headcount_by_day`)."""
