@@ -253,16 +253,14 @@ def build_versions(accepted: DataFrame) -> DataFrame:
             .select(*S.VERSION_COLUMNS))
 
 
-def rebuild_history(roster: DataFrame, log: DataFrame, key_offset=0,
-                    work_dir: str | None = None) -> HistoryResult:
-    """Whole history from the roster and an event log (staged_events columns).
-
-    The result has the dimension columns; ``emp_sk`` values are unique and
-    above ``key_offset``. With ``work_dir`` (a folder on the shared file
-    system) the classified and the decided events are written there and
-    read back, so writing the dimension and the rejects does not fold
-    twice, and a lost executor recomputes from those tables instead of
-    from the raw log.
+def fold_events(openers: DataFrame, log: DataFrame, work_dir: str | None = None
+                ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fold opening rows (fold columns) and a logged event stream into versions.
+
+    Returns ``(versions without emp_sk, rejects, accepted events)``. With
+    ``work_dir`` (a folder on the shared file system) the classified and the
+    decided events are written there and read back, so later writes do not
+    fold twice and a lost executor recomputes from those tables.
     """
     kept, dups = split_duplicates(log)
     classified = classify_events(kept)
@@ -270,7 +268,7 @@ def rebuild_history(roster: DataFrame, log: DataFrame, key_offset=0,
         classified = materialize(classified, f"{work_dir}/classified")
     refused = classified.filter(F.col("_reason").isNotNull())
     candidates = classified.filter(F.col("_reason").isNull()).drop("_reason")
-    ev = roster_events(roster).select(*FOLD_COLUMNS).unionByName(candidates.select(*FOLD_COLUMNS))
+    ev = openers.select(*FOLD_COLUMNS).unionByName(candidates.select(*FOLD_COLUMNS))
     all_decided = decide_acceptance(ev)
     if work_dir:
         all_decided = materialize(all_decided, f"{work_dir}/decided")
@@ -285,7 +283,18 @@ def rebuild_history(roster: DataFrame, log: DataFrame, key_offset=0,
                .unionByName(refused.select("log_id", "event_id", "emp_id", "event_type",
                                            F.col("_reason").alias("reject_reason")))
                .unionByName(state_rejects))
-    dim = assign_surrogate_keys(versions, key_offset).select(*S.DIMENSION_COLUMNS)
-    # Applied events, roster openers included (their log_id is null).
+    # Applied events, opening rows included (their log_id is null).
     accepted = all_decided.filter("accepted").drop("accepted")
+    return versions, rejects, accepted
+
+
+def rebuild_history(roster: DataFrame, log: DataFrame, key_offset=0,
+                    work_dir: str | None = None) -> HistoryResult:
+    """Whole history from the roster and an event log (staged_events columns).
+
+    The result has the dimension columns; ``emp_sk`` values are unique and
+    above ``key_offset``. ``work_dir`` cuts the lineage as in :func:`fold_events`.
+    """
+    versions, rejects, accepted = fold_events(roster_events(roster), log, work_dir)
+    dim = assign_surrogate_keys(versions, key_offset).select(*S.DIMENSION_COLUMNS)
     return HistoryResult(dim, rejects, accepted)

@@ -252,13 +252,15 @@ def test_batches_applied_in_order_equal_the_rebuild(spark):
     for last in cuts:
         upto = lg.filter(file_day("source_file") <= F.lit(last))
         batch = upto if previous is None else upto.filter(file_day("source_file") > F.lit(previous))
-        old_keys = {x.emp_sk for x in dim.collect()}
+        old = {x.emp_sk: tuple(x) for x in dim.collect()}
         touched = {x.emp_id for x in batch.select("emp_id").collect()}
         dim = spark.createDataFrame(M.apply_event_batch(dim, r, upto, batch).dimension.collect(),
                                     S.DIMENSION)
         rows = dim.collect()
         assert len({x.emp_sk for x in rows}) == len(rows)
-        assert all(x.emp_sk not in old_keys for x in rows if x.emp_id in touched)
+        # A key is never reused for different content; untouched employees keep their rows.
+        assert all(old[x.emp_sk] == tuple(x) for x in rows if x.emp_sk in old)
+        assert {k for k, v in old.items() if v[1] not in touched} <= {x.emp_sk for x in rows}
         previous = last
     assert _bag(dim.collect()) == _bag(full)
     again = M.apply_event_batch(dim, r, lg, lg.filter(file_day("source_file") == F.lit(days[-1])))
