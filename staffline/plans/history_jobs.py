@@ -162,26 +162,46 @@ def daily_history_update(roster: DataFrame, staged: DataFrame, deliveries: DataF
                          through_day, out_dir: str) -> DataFrame:
     """The scheduled run: ingest deliveries landed up to ``through_day``, apply, drain.
 
-    Ingest, then apply, then write. Deliveries of the same file landed twice
-    and events already staged count once because the fold keeps one copy
-    per event_id. Staged deliveries are committed one by one and skipped on
-    a retry; the new history is published as a new version; staging then
-    keeps only batches not yet applied.
+    The history of the staged log is built once (the first run) and then
+    kept incrementally: each run ingests the landed deliveries, commits the
+    ones not yet in the staging log (one commit per delivery, skipped on a
+    retry), applies exactly the newly committed rows to the last published
+    history with :func:`staffline.operators.merge.apply_event_batch`, and
+    publishes the result as a new version. A run that commits nothing
+    publishes nothing, so running it twice for one day changes nothing.
+    Deliveries landed twice and events already staged count once because
+    the fold keeps one copy per event_id.
     """
     spark = roster.sparkSession
+    run = uuid.uuid4().hex[:12]
+    dim_root, staging_dir = f"{out_dir}/dimension", f"{out_dir}/staging"
+    if storage.latest_version_path(spark, dim_root) is None:
+        rebuild_and_publish(roster, staged, out_dir)
+    prior = storage.read_latest(spark, dim_root)
+    staged_before = (storage.read_staging(spark, staging_dir)
+                     if storage.exists(spark, staging_dir) else None)
+    base = max(max_log_id(staged), max_log_id(staged_before) if staged_before is not None else 0)
     landed = deliveries.filter(F.to_date("landed_at") <= F.lit(through_day).cast("date"))
-    ing = ingest(landed, max_log_id(staged))
-    staging_dir = f"{out_dir}/staging"
-    storage.stage(ing.kept, staging_dir, f"{out_dir}/pending")
-    ing.rejects.write.mode("errorifexists").parquet(f"{out_dir}/ingest_rejects")
-    new_rows = storage.read_staging(spark, staging_dir).drop("batch_day")
-    log = staged.select(*S.STAGED_COLUMNS).unionByName(new_rows)
-    dim, _ = rebuild_and_publish(roster, log, out_dir)
-    missing = missing_days(landed, staged)
-    missing.write.mode("errorifexists").parquet(f"{out_dir}/days_without_file")
+    ing = ingest(landed, base)
+    committed = storage.stage(ing.kept, staging_dir, f"{out_dir}/pending/{run}")
+    ing.rejects.write.mode("errorifexists").parquet(f"{out_dir}/ingest_rejects/{run}")
+    missing_days(landed, staged).write.mode("errorifexists").parquet(
+        f"{out_dir}/days_without_file/{run}")
+    staging = storage.read_staging(spark, staging_dir, with_delivery=True)
+    log = staged.select(*S.STAGED_COLUMNS).unionByName(staging.select(*S.STAGED_COLUMNS))
+    if committed:
+        folder = F.concat(F.lit("batch_day="), F.date_format("batch_day", "yyyy-MM-dd"),
+                          F.lit("/delivery="), F.col("delivery"))
+        new_rows = staging.filter(folder.isin(*committed)).select(*S.STAGED_COLUMNS)
+        work = f"{out_dir}/_work/{run}"
+        h = M.apply_event_batch(prior, roster, log, new_rows, work_dir=work)
+        path = storage.publish_version(h.dimension, dim_root)
+        h.rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects/{path.rsplit('/', 1)[1]}")
+        remove_own_folder(spark, work)
     last = log.agg(F.max(file_day("source_file"))).first()[0]
-    storage.drain(log, last).write.mode("errorifexists").parquet(f"{out_dir}/staging_after_drain")
-    return dim
+    storage.drain(log, last).write.mode("errorifexists").parquet(
+        f"{out_dir}/staging_after_drain/{run}")
+    return storage.read_latest(spark, dim_root)
 
 
 def missing_days(deliveries: DataFrame, staged: DataFrame) -> DataFrame:

@@ -103,12 +103,12 @@ def bulk_load(rows: DataFrame, staging_dir: str) -> None:
         .write.mode("errorifexists").partitionBy("batch_day", "delivery").parquet(staging_dir))
 
 
-def read_staging(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """The staging log with its ``batch_day`` partition column."""
+def read_staging(spark: SparkSession, staging_dir: str, with_delivery: bool = False) -> DataFrame:
+    """The staging log with its ``batch_day`` (and, if asked, ``delivery``) partition column."""
     schema = T.StructType(S.STAGED_EVENT.fields + [T.StructField("batch_day", T.DateType()),
                                                    T.StructField("delivery", T.StringType())])
-    return (spark.read.schema(schema).option("basePath", staging_dir)
-            .parquet(staging_dir).drop("delivery"))
+    df = spark.read.schema(schema).option("basePath", staging_dir).parquet(staging_dir)
+    return df if with_delivery else df.drop("delivery")
 
 
 def drain(staged: DataFrame, applied_through) -> DataFrame:
