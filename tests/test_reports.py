@@ -103,3 +103,20 @@ def test_hire_payload_mismatch_fields(spark):
            for r in lr.hire_payload_mismatch(df).collect()}
     assert got == {(1, "emp_id", "5", "6"), (1, "status", "Active", "Pending"),
                    (2, "hire_date", "2025-01-03", "2024-12-31")}
+
+
+def test_daily_run_equals_rebuild_and_reruns_change_nothing(spark, data_root, tmp_path):
+    from staffline.operators.ingest import ingest, max_log_id
+    from staffline.sources import storage
+    d = str(data_root / "sf0.001")
+    out = str(tmp_path / "daily")
+    roster, staged, files = (tables.roster(spark, d), tables.staged_events(spark, d),
+                             tables.event_files(spark, d))
+    first = hj.daily_history_update(roster, staged, files, "2025-12-31", out)
+    landed = files.filter(F.to_date("landed_at") <= F.lit("2025-12-31").cast("date"))
+    full = rebuild_history(roster, staged.unionByName(ingest(landed, max_log_id(staged)).kept))
+    assert hj.compare_histories(first, full.dimension).count() == 0
+    versions = storage.complete_versions(spark, out + "/dimension")
+    again = hj.daily_history_update(roster, staged, files, "2025-12-31", out)
+    assert storage.complete_versions(spark, out + "/dimension") == versions
+    assert hj.compare_histories(first, again).count() == 0
