@@ -196,10 +196,9 @@ def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, unchanged and with the same columns.
 
-    The statistics are computed twice, once to fit and once to filter, so that
-    no text is shuffled or written; repeated rows each get the same verdict.
+    Rows are written once together with their statistics, so that the texts are
+    scanned once; repeated rows each get the same verdict.
     """
     work = new_run_dir(spark, "quality-filter")
-    counted = with_statistics(docs).select("row.lang", "row.source", "s", "row")
-    fitted = fit_groups(materialize(counted.drop("row"), f"{work}/stats"), work)
-    return judge(counted, fitted).filter("kept").select("row.*")
+    counted = materialize(with_statistics(docs), f"{work}/counted").select("row.lang", "row.source", "s", "row")
+    return judge(counted, fit_groups(counted.drop("row"), work)).filter("kept").select("row.*")
