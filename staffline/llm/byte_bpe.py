@@ -54,7 +54,8 @@ def stitch(text: str, starts: list, chunk: int, overlap: int) -> list[int]:
     found = [[k * chunk + int(s) for s in own if k * chunk + s < end(k)] for k, own in enumerate(starts)]
     cuts, own = [], found[0]
     for following in found[1:]:
-        there = set(following)
+        # A cut after white space would join the pre-tokens that a run of it is split into.
+        there = {s for s in following if not text[s - 1].isspace()}
         meet = next((s for s in own if s in there), None)
         if meet is None:
             meet = next((s for s in pretokens.starts(text, own[-1]) if s in there), None)

@@ -21,6 +21,8 @@ RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.
 #: Share of the labelled pages that a combination must be in, and how many of those must be bad.
 MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.5
+#: How many times the share of bad pages among all labelled ones that must be.
+MIN_LIFT = 1.5
 BAD = "(bad)"
 
 
@@ -61,7 +63,7 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
     """
     items = labelled.select(F.when(F.col("bad"), F.array_append("tokens", BAD)).otherwise(F.col("tokens")).alias("items"))
     model = FPGrowth(minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(items)
-    rules = model.associationRules.filter(F.col("consequent") == F.array(F.lit(BAD))).select(
+    rules = model.associationRules.filter((F.col("consequent") == F.array(F.lit(BAD))) & (F.col("lift") >= MIN_LIFT)).select(
         F.col("antecedent").alias("needs"), "confidence")
     single = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
     return (rules.select("needs", "confidence", F.explode("needs").alias("token")).join(single, "token")
