@@ -23,7 +23,7 @@ from staffline.operators.asof import versions_as_of
 from staffline.operators.ingest import ingest, max_log_id
 from staffline.operators.keys import assign_surrogate_keys
 from staffline.plans import point_in_time as pit
-from staffline.session import new_run_dir, remove_own_folder
+from staffline.session import materialize, new_run_dir, remove_own_folder
 from staffline.sources import storage, tables
 
 
@@ -99,7 +99,7 @@ def rebuild_and_publish(roster: DataFrame, log: DataFrame, out_dir: str, key_off
     spark = roster.sparkSession
     work = f"{out_dir}/_work/{uuid.uuid4().hex[:12]}"
     h = H.rebuild_history(roster, log, key_offset, work_dir=work)
-    path = storage.publish_version(h.dimension, f"{out_dir}/dimension")
+    path = storage.publish_version(h.dimension, f"{out_dir}/dimension", log)
     h.rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects/{path.rsplit('/', 1)[1]}")
     remove_own_folder(spark, work)
     return (storage.read_version(spark, path),
@@ -165,10 +165,11 @@ def daily_history_update(roster: DataFrame, staged: DataFrame, deliveries: DataF
     The history of the staged log is built once (the first run) and then
     kept incrementally: each run ingests the landed deliveries, commits the
     ones not yet in the staging log (one commit per delivery, skipped on a
-    retry), applies exactly the newly committed rows to the last published
-    history with :func:`staffline.operators.merge.apply_event_batch`, and
-    publishes the result as a new version. A run that commits nothing
-    publishes nothing, so running it twice for one day changes nothing.
+    retry), and applies with :func:`staffline.operators.merge.apply_event_batch`
+    every staged delivery that no published version contains. Each version
+    records its deliveries in the same commit, so a run that failed after
+    staging is made good by the next one, and a run without new deliveries
+    publishes nothing.
     Deliveries landed twice and events already staged count once because
     the fold keeps one copy per event_id.
     """
@@ -183,23 +184,21 @@ def daily_history_update(roster: DataFrame, staged: DataFrame, deliveries: DataF
     base = max(max_log_id(staged), max_log_id(staged_before) if staged_before is not None else 0)
     landed = deliveries.filter(F.to_date("landed_at") <= F.lit(through_day).cast("date"))
     ing = ingest(landed, base)
-    committed = storage.stage(ing.kept, staging_dir, f"{out_dir}/pending/{run}")
+    storage.stage(ing.kept, staging_dir, f"{out_dir}/pending/{run}")
     ing.rejects.write.mode("errorifexists").parquet(f"{out_dir}/ingest_rejects/{run}")
     missing_days(landed, staged).write.mode("errorifexists").parquet(
         f"{out_dir}/days_without_file/{run}")
-    staging = storage.read_staging(spark, staging_dir, with_delivery=True)
+    staging = (storage.read_staging(spark, staging_dir) if storage.exists(spark, staging_dir)
+               else staged.limit(0))
     log = staged.select(*S.STAGED_COLUMNS).unionByName(staging.select(*S.STAGED_COLUMNS))
-    if committed:
-        folder = F.concat(F.lit("batch_day="), F.date_format("batch_day", "yyyy-MM-dd"),
-                          F.lit("/delivery="), F.col("delivery"))
-        new_rows = staging.filter(folder.isin(*committed)).select(*S.STAGED_COLUMNS)
-        work = f"{out_dir}/_work/{run}"
+    work = f"{out_dir}/_work/{run}"
+    new_rows = materialize(storage.not_applied(log, dim_root), f"{work}/new_rows")
+    if not new_rows.isEmpty():
         h = M.apply_event_batch(prior, roster, log, new_rows, work_dir=work)
-        path = storage.publish_version(h.dimension, dim_root)
+        path = storage.publish_version(h.dimension, dim_root, new_rows)
         h.rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects/{path.rsplit('/', 1)[1]}")
-        remove_own_folder(spark, work)
-    last = log.agg(F.max(file_day("source_file"))).first()[0]
-    storage.drain(log, last).write.mode("errorifexists").parquet(
+    remove_own_folder(spark, work)
+    storage.not_applied(log, dim_root).write.mode("errorifexists").parquet(
         f"{out_dir}/staging_after_drain/{run}")
     return storage.read_latest(spark, dim_root)
 

@@ -111,7 +111,8 @@ def approx_salary_distribution(dim: DataFrame, day, accuracy: int = 10000) -> Da
     within ``n / accuracy`` ranks of the exact one.
     """
     staff = staff_on(dim, day, ["department", "salary"]).filter(F.col("salary").isNotNull())
-    q = F.percentile_approx("salary", [0.25, 0.5, 0.75], accuracy)
+    # Just above each share: on an exact quarter the sketch would take the rank below.
+    q = F.percentile_approx("salary", [p + 1e-9 for p in (0.25, 0.5, 0.75)], accuracy)
     return (staff.groupBy("department")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("department", "n",

@@ -16,6 +16,7 @@ reads empties it. So:
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,6 +124,7 @@ def drain(staged: DataFrame, applied_through) -> DataFrame:
 # Dimension versions
 
 _VERSION = re.compile(r"^v=(\d+)$")
+_APPLIED = "_applied"  # inside a version's folder, where readers of the version don't look
 
 
 def complete_versions(spark: SparkSession, root: str) -> list[int]:
@@ -139,20 +141,48 @@ def latest_version_path(spark: SparkSession, root: str) -> str | None:
     return f"{root}/v={v[-1]:06d}" if v else None
 
 
-def publish_version(dim: DataFrame, root: str) -> str:
+def publish_version(dim: DataFrame, root: str, applied: DataFrame | None = None) -> str:
     """Write ``dim`` as the next version under ``root``; returns its folder.
 
     The new folder never existed before, so the plan never writes over what
     it reads, and the previous version stays readable until this one is
-    complete.
+    complete. ``applied`` holds the deliveries (``source_file, loaded_at``)
+    that this version is the first to contain; they and the version appear
+    together, by one rename.
     """
     spark = dim.sparkSession
     taken = [int(_VERSION.match(n).group(1)) for n in list_dirs(spark, root) if _VERSION.match(n)]
     path = f"{root}/v={(max(taken) + 1 if taken else 1):06d}"
-    dim.select(*S.DIMENSION_COLUMNS).write.mode("errorifexists").parquet(path)
+    if applied is None:
+        dim.select(*S.DIMENSION_COLUMNS).write.mode("errorifexists").parquet(path)
+        return path
+    pending = f"{root}/_pending-{uuid.uuid4().hex[:12]}"
+    dim.select(*S.DIMENSION_COLUMNS).write.mode("errorifexists").parquet(pending)
+    applied.select("source_file", "loaded_at").distinct().write.parquet(f"{pending}/{_APPLIED}")
+    rename_version(spark, pending, path)
     return path
 
 
+def rename_version(spark: SparkSession, pending: str, path: str) -> None:
+    if not rename(spark, pending, path):
+        raise IOError(f"could not publish {path}")
+
+
+def applied_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The deliveries that the complete versions under ``root`` contain."""
+    paths = [f"{root}/v={v:06d}/{_APPLIED}" for v in complete_versions(spark, root)]
+    paths = [p for p in paths if exists(spark, p)]
+    schema = "source_file string, loaded_at timestamp_ntz"
+    return (spark.read.schema(schema).parquet(*paths) if paths
+            else spark.createDataFrame([], schema)).distinct()
+
+
+def not_applied(log: DataFrame, root: str) -> DataFrame:
+    """Rows of ``log`` from deliveries that no published version contains yet."""
+    return log.join(applied_deliveries(log.sparkSession, root), ["source_file", "loaded_at"],
+                    "left_anti").select(*log.columns)
+
+
 def read_version(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(S.DIMENSION).parquet(path)
 

@@ -267,6 +267,27 @@ def test_batches_applied_in_order_equal_the_rebuild(spark):
     assert _bag(again.dimension.collect()) == _bag(full)
 
 
+def test_batches_applied_twice_with_events_resent_for_others_equal_the_rebuild(spark):
+    rng = random.Random(11)
+    roster, log_rows = _random_case(rng, 40)
+    days = sorted({file_day_of(x) for x in log_rows})
+    last_id = max(x["log_id"] for x in log_rows)
+    people = sorted({x["emp_id"] for x in log_rows})
+    for n, old in enumerate(rng.sample(log_rows, 8)):  # made-up corrections that name another employee
+        log_rows.append({**old, "log_id": last_id + 1 + n, "emp_id": rng.choice(people),
+                         "source_file": f"feed/hr_events_{days[-1]}.json"})
+    r, lg = frames(spark, roster, log_rows)
+    dim, previous = initial_versions(r), None
+    for last in [days[len(days) // 2], days[-1]]:
+        upto = lg.filter(file_day("source_file") <= F.lit(last))
+        batch = upto if previous is None else upto.filter(file_day("source_file") > F.lit(previous))
+        want = _bag(rebuild_history(r, upto).dimension.collect())
+        for _ in range(2):
+            dim = spark.createDataFrame(M.apply_event_batch(dim, r, upto, batch).dimension.collect(), S.DIMENSION)
+            assert _bag(dim.collect()) == want
+        previous = last
+
+
 def file_day_of(row):
     return dt.date.fromisoformat(row["source_file"][-15:-5])
 

@@ -120,3 +120,25 @@ def test_daily_run_equals_rebuild_and_reruns_change_nothing(spark, data_root, tm
     again = hj.daily_history_update(roster, staged, files, "2025-12-31", out)
     assert storage.complete_versions(spark, out + "/dimension") == versions
     assert hj.compare_histories(first, again).count() == 0
+
+
+@pytest.mark.parametrize("step", ["apply_event_batch", "publish"])
+def test_daily_run_recovers_what_a_failed_run_had_staged(spark, data_root, tmp_path, monkeypatch, step):
+    from staffline.operators.ingest import ingest, max_log_id
+    from staffline.sources import storage
+    d, out = str(data_root / "sf0.001"), str(tmp_path / "daily")
+    roster, files = tables.roster(spark, d), tables.event_files(spark, d)
+    staged = tables.staged_events(spark, d).filter("emp_id % 20 = 0 and emp_id <> 7000001")
+    hj.rebuild_and_publish(roster, staged, out)
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(*((hj.M, "apply_event_batch", fail) if step == "apply_event_batch" else (storage, "rename_version", fail)))
+        with pytest.raises(RuntimeError):
+            hj.daily_history_update(roster, staged, files, "2025-12-05", out)
+    got = hj.daily_history_update(roster, staged, files, "2025-12-05", out)
+    landed = files.filter(F.to_date("landed_at") <= F.lit("2025-12-05").cast("date"))
+    full = rebuild_history(roster, staged.unionByName(ingest(landed, max_log_id(staged)).kept))
+    assert hj.compare_histories(got, full.dimension).count() == 0

@@ -58,6 +58,20 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
     assert [r.reject_reason for r in J.read_quarantine(spark, out).collect()] == ["bad_value"]
 
 
+def test_old_and_repeated_files_are_not_skipped(spark, tmp_path):
+    root = tmp_path / "landing"
+    # The last two: an old file found after a restart, and a second landing of the first.
+    for i, (folder, name, age_days) in enumerate([("a", "hr_events_2025-12-01.json", 0), ("a", "hr_events_2025-12-02.json", 400),
+                                                  ("b", "hr_events_2025-12-01.json", 30)]):
+        (root / folder).mkdir(parents=True, exist_ok=True)
+        path = root / folder / name
+        path.write_text(_delivery(i + 1)[2])
+        os.utime(path, (1_760_000_000 - age_days * 86400,) * 2)
+        J.stream_ingest(J.landing_stream(spark, str(root)), str(tmp_path / "out"), 0)
+    staged = J.read_stream_staging(spark, str(tmp_path / "out"))
+    assert staged.select("source_file", "loaded_at").distinct().count() == 3
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
