@@ -60,6 +60,17 @@ def test_fingerprints_and_groups(spark, tmp_path):
     assert [got[i].component_id for i in range(len(texts))] == plain_groups(want)
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(300)) for x in "ab")
+    rows = [(3, a), (2, a), (2, a), (2, b), (None, b), (None, "only here"), (7, None), (8, "")]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, fp int").repartition(3)
+    left = simhash.keep_one_of_each(spark, docs)
+    assert left.columns == docs.columns
+    key = lambda r: (str(r[0]), str(r[1]))
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=key) == sorted(
+        [(2, a), (2, b), (None, "only here"), (7, None)], key=key)
+
+
 @pytest.mark.parametrize("limit", [2, 64])
 def test_links_are_complete_in_crowded_cells(spark, tmp_path, monkeypatch, limit):
     monkeypatch.setattr(simhash, "CELL_LIMIT", limit)
