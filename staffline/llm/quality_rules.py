@@ -156,7 +156,8 @@ def fit_groups(stats: DataFrame, work_dir: str) -> DataFrame:
     model = materialize(_whiten(mid.select("grp", *start)), f"{work_dir}/model0")
     for step in range(1, STEPS + 1):
         far = points.join(model, "grp").select("grp", *[f"x{i}" for i in range(D)], _distance().alias("d2"))
-        limit = far.groupBy("grp").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("edge"))
+        # Written, its size is known: one row per group joins without dealing the points out by group.
+        limit = materialize(far.groupBy("grp").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("edge")), f"{work_dir}/edge{step}")
         core = far.join(limit, "grp").filter("d2 <= edge")
         moments = core.groupBy("grp").agg(
             *[F.avg(f"x{i}").alias(f"m{i}") for i in range(D)],
