@@ -27,6 +27,10 @@ from staffline.session import materialize, new_run_dir, remove_own_folder
 from staffline.sources import storage, tables
 
 
+#: The table name that dashboards read.
+HISTORY_NAME = "hr_analytics.dim_employee"
+
+
 def _out(spark, out_dir, name):
     return out_dir or new_run_dir(spark, name)
 
@@ -67,7 +71,7 @@ def initial_versions(roster: DataFrame) -> DataFrame:
 
 def create_tables(spark: SparkSession, root: str, staging_db: str = "hr_staging",
                   analytics_db: str = "hr_analytics") -> None:
-    """Create the staging and analytics namespaces and their typed tables under ``root``."""
+    """Create the staging and analytics namespaces and the typed staging tables under ``root``."""
     def ddl(schema):
         return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {staging_db} LOCATION '{root}/{staging_db}'")
@@ -77,15 +81,37 @@ def create_tables(spark: SparkSession, root: str, staging_db: str = "hr_staging"
               f"LOCATION '{root}/{staging_db}/raw_daily_events'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {staging_db}.seed_employees ({ddl(S.ROSTER)}) "
               f"USING parquet LOCATION '{root}/{staging_db}/seed_employees'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {analytics_db}.dim_employee ({ddl(S.DIMENSION)}) "
-              f"USING parquet LOCATION '{root}/{analytics_db}/dim_employee'")
 
 
-def initial_load(spark: SparkSession, roster: DataFrame, out_dir: str) -> DataFrame:
-    """Bootstrap: namespaces and tables, the violations report, the first dimension version."""
+def publish_name(spark: SparkSession, path: str, name: str = HISTORY_NAME) -> DataFrame:
+    """Let ``name`` stand for the complete dimension version at ``path``, and read it by that name.
+
+    The name is a view, replaced in one catalog step: readers get the version
+    before or this one, and a load that fails earlier changes nothing.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(S.DIMENSION_COLUMNS)} FROM parquet.`{path}`")
+    return spark.table(name)
+
+
+def publish_history(roster: DataFrame, log: DataFrame, out_dir: str, name: str = HISTORY_NAME) -> DataFrame:
+    """Publish the first load, then the history of the whole log, and read it by name."""
+    spark = roster.sparkSession
+    initial_load(spark, roster, f"{out_dir}/initial", name)
+    rebuild_and_publish(roster, log, f"{out_dir}/history")
+    return publish_name(spark, storage.latest_version_path(spark, f"{out_dir}/history/dimension"), name)
+
+
+def initial_load(spark: SparkSession, roster: DataFrame, out_dir: str, name: str | None = None) -> DataFrame:
+    """Bootstrap: namespaces and tables, the violations report, the first dimension version.
+
+    With ``name``, that version is also published under it.
+    """
     create_tables(spark, f"{out_dir}/warehouse")
     check_seed_constraints(roster).write.mode("errorifexists").parquet(f"{out_dir}/violations")
     path = storage.publish_version(initial_versions(roster), f"{out_dir}/dimension")
+    if name:
+        publish_name(spark, path, name)
     return storage.read_version(spark, path)
 
 
@@ -292,16 +318,16 @@ def extract_hire_fields(staged: DataFrame) -> DataFrame:
 
 
 def cast_salaries(staged: DataFrame) -> DataFrame:
-    v = J.parse(F.col("new_hire_details"))
-    present = J.is_object(v) & F.coalesce(
-        F.array_contains(F.map_keys(F.try_variant_get(v, "$", "map<string,variant>")), "salary"),
-        F.lit(False))
-    text = J.text_at(v, "salary")
-    t = J.json_type(J.value_at(v, "salary"))
-    salary = (F.when(t.rlike(J.NUMERIC_TYPES), F.try_variant_get(v, "$.salary", "decimal(10,2)"))
-              .when(t == "STRING", decimal_from_text(text)))
-    return staged.filter(present).select("log_id", text.alias("salary_text"),
-                                         salary.alias("salary"))
+    """The salary of each hire payload as it is written there, and as an amount."""
+    fields = F.from_json("new_hire_details", "map<string,string>")  # a repeated key does no harm here
+    read = F.get(F.map_values(F.map_filter("_fields", lambda k, _: k == "salary")), F.lit(0))
+    # The reader writes 1500.00 as 1500.0, so the number's own spelling is looked up.
+    spelled = F.filter(F.regexp_extract_all("new_hire_details", F.lit(r'"salary"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1)),
+                       lambda x: x.try_cast("double") == F.col("_read").try_cast("double"))
+    return (staged.select("log_id", "new_hire_details", fields.alias("_fields"))
+            .filter(F.map_contains_key("_fields", "salary")).withColumn("_read", read)
+            .select("log_id", F.coalesce(F.get(spelled, F.lit(0)), "_read").alias("salary_text"))
+            .withColumn("salary", decimal_from_text(F.col("salary_text"))))
 
 
 def overlay_on_roster(staged: DataFrame, roster: DataFrame) -> DataFrame:
@@ -345,6 +371,11 @@ def run_initial_load(spark, tables_dir, out_dir=None):
     return initial_load(spark, tables.roster(spark, tables_dir), _out(spark, out_dir, "initial_load"))
 
 
+def run_publish_history(spark, tables_dir, out_dir=None, name=HISTORY_NAME):
+    return publish_history(tables.roster(spark, tables_dir), tables.staged_events(spark, tables_dir),
+                           _out(spark, out_dir, "publish_history"), name)
+
+
 def run_apply_event_batch(spark, tables_dir, batch_day="2025-06-02", out_dir=None):
     out = _out(spark, out_dir, "apply_event_batch")
     roster = tables.roster(spark, tables_dir)

@@ -19,15 +19,23 @@ from staffline.functions import events as E
 from staffline.functions import json_fields as J
 
 BOM = "\ufeff"  # byte-order mark some senders put before the array
+END_MARK = "end of content"
 EVENT_KEYS = ["event_id", "timestamp", "emp_id", "event_type",
               "new_salary", "new_role", "new_department", "details"]
 REQUIRED_KEYS = EVENT_KEYS[:4]
 
 
 def with_elements(deliveries: DataFrame) -> DataFrame:
-    """Add ``elements``: the content's array of element texts, null when not an array."""
+    """Add ``elements``: the content's array of element texts, null when not an array.
+
+    A JSON reader stops at the end of the first value. An end mark read as the
+    content's neighbour shows that nothing follows the array.
+    """
     content = F.regexp_replace(F.col("content"), "^" + BOM, "")
-    return deliveries.withColumn("elements", F.from_json(content, "array<string>"))
+    read = F.from_json(F.concat(F.lit("["), content, F.lit(f',["{END_MARK}"]]')), "array<array<string>>")
+    whole = (F.size("_read") == 2) & (F.get("_read", F.lit(1)) == F.array(F.lit(END_MARK)))
+    return (deliveries.withColumn("_read", read)
+            .withColumn("elements", F.when(whole, F.get("_read", F.lit(0)))).drop("_read"))
 
 
 def malformed_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -114,10 +122,11 @@ def delivery_counts(deliveries: DataFrame) -> DataFrame:
 
 
 def serialize_hire_details(elems: DataFrame) -> DataFrame:
-    """Each element's nested hire object as JSON text, null when absent or null."""
+    """Each element's hire details as JSON text (a plain text keeps its quotes), null when absent or null."""
     v = J.parse(F.col("element"))
+    details = F.when(J.has_value(v, "details"), F.to_json(J.value_at(v, "details")))
     return elems.select("file_path", "landed_at", F.col("pos").cast("int").alias("pos"),
-                        J.text_at(v, "details").alias("new_hire_details"))
+                        details.alias("new_hire_details"))
 
 
 def coerce_event_fields(elems: DataFrame) -> DataFrame:
