@@ -13,6 +13,7 @@ from staffline.functions.events import decimal_from_text
 NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 NESTED_TYPES = r"^(OBJECT|ARRAY)"
+END_MARK = "end of content"
 
 
 def parse(text: Column) -> Column:
@@ -20,6 +21,17 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def parse_whole(text: Column) -> Column:
+    """Like :func:`parse`, but null when anything follows the JSON value.
+
+    The parser stops at the end of the first value. An end mark read as its
+    neighbour shows that nothing was left over.
+    """
+    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    alone = F.try_variant_get(v, "$[1]", "string") == END_MARK
+    return F.when(alone, F.try_variant_get(v, "$[0]", "variant"))
+
+
 def value_at(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "variant")
 

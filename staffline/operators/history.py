@@ -105,7 +105,7 @@ def classify_events(log: DataFrame) -> DataFrame:
     """
     typ = normalized_type("event_type")
     prepared = log.withColumn("_type", typ).withColumn(
-        "_v", F.when(F.col("_type") == "HIRE", J.parse(F.col("new_hire_details"))))
+        "_v", F.when(F.col("_type") == "HIRE", J.parse_whole(F.col("new_hire_details"))))
     typ = F.col("_type")
     v = F.col("_v")
     rank = type_rank(typ)

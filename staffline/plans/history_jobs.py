@@ -307,7 +307,7 @@ def compare_histories(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def extract_hire_fields(staged: DataFrame) -> DataFrame:
-    v = J.parse(F.col("new_hire_details"))
+    v = J.parse_whole(F.col("new_hire_details"))
     ok = J.is_object(v)
     return (staged.filter(normalized_type("event_type") == "HIRE")
             .select("log_id",

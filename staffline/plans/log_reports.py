@@ -65,7 +65,7 @@ def file_redelivery_report(deliveries: DataFrame, staged: DataFrame) -> DataFram
 
 def hire_payload_mismatch(staged: DataFrame) -> DataFrame:
     """Hires whose payload disagrees with the event on emp_id, hire_date or status."""
-    v = J.parse(F.col("new_hire_details"))
+    v = J.parse_whole(F.col("new_hire_details"))
     hires = staged.filter((normalized_type("event_type") == "HIRE") & J.is_object(v))
     day_text = F.date_format(event_date("event_timestamp"), "yyyy-MM-dd")
     checks = [

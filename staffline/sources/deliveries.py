@@ -19,7 +19,6 @@ from staffline.functions import events as E
 from staffline.functions import json_fields as J
 
 BOM = "\ufeff"  # byte-order mark some senders put before the array
-END_MARK = "end of content"
 EVENT_KEYS = ["event_id", "timestamp", "emp_id", "event_type",
               "new_salary", "new_role", "new_department", "details"]
 REQUIRED_KEYS = EVENT_KEYS[:4]
@@ -32,8 +31,8 @@ def with_elements(deliveries: DataFrame) -> DataFrame:
     content's neighbour shows that nothing follows the array.
     """
     content = F.regexp_replace(F.col("content"), "^" + BOM, "")
-    read = F.from_json(F.concat(F.lit("["), content, F.lit(f',["{END_MARK}"]]')), "array<array<string>>")
-    whole = (F.size("_read") == 2) & (F.get("_read", F.lit(1)) == F.array(F.lit(END_MARK)))
+    read = F.from_json(F.concat(F.lit("["), content, F.lit(f',["{J.END_MARK}"]]')), "array<array<string>>")
+    whole = (F.size("_read") == 2) & (F.get("_read", F.lit(1)) == F.array(F.lit(J.END_MARK)))
     return (deliveries.withColumn("_read", read)
             .withColumn("elements", F.when(whole, F.get("_read", F.lit(0)))).drop("_read"))
 
