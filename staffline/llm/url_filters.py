@@ -89,7 +89,8 @@ def judge_urls(pages: DataFrame, labels: DataFrame, work_dir: str, id_column: st
     hits = (sets.select("tokens", F.explode("tokens").alias("key")).join(rules, "key")
             .filter(F.size(F.array_except("needs", "tokens")) == 0)
             .groupBy("tokens").agg(F.max("confidence").alias("confidence")))
-    joined = u.join(hits, "tokens", "left")
+    # Written, its size is known: while it is small, pages needn't meet by their tokens.
+    joined = u.join(materialize(hits, f"{work_dir}/hits"), "tokens", "left")
     return joined.select(
         F.col("id").alias(id_column), "host", "path", F.col("fixed")["rule"].alias("rule"),
         F.coalesce(F.col("fixed")["verdict"], F.when(F.col("confidence").isNotNull(), "block").otherwise("allow")).alias("verdict"),
