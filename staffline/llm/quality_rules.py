@@ -2,8 +2,9 @@
 
 Each document gets a vector of transformed statistics. Per language and
 source, a minimum-covariance-determinant estimate gives the centre and the
-covariance of the most compact three quarters of the documents; a document
-far from that centre by Mahalanobis distance is rejected. Everything runs as
+covariance of the most compact three quarters of the texts, each counted once
+however many copies there are; a document far from that centre by Mahalanobis
+distance is rejected. Everything runs as
 DataFrame expressions: the estimate is a few grouped averages over one narrow
 table of statistics, never over the texts.
 """
@@ -57,7 +58,9 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_lines`` and ``n_dup_lines`` (lines with a word, and those equal to an
     earlier one), ``n_repeat_words``, ``n_capitals``. All are zero for a null
-    or empty text.
+    or empty text. ``lowest_window`` is the lowest hash of three words in a
+    row, which a text shares with nearly all of its near copies; null below
+    three words.
     """
     long = lambda c: c.cast("long")
     size = lambda t: long(F.octet_length(t))
@@ -76,7 +79,8 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         long(F.size("lines")).alias("n_lines"),
         long(F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         _repeated_words(F.col("windows")).alias("n_repeat_words"),
-        long(F.regexp_count("text", F.lit("\\p{Lu}"))).alias("n_capitals")).alias("s"))
+        long(F.regexp_count("text", F.lit("\\p{Lu}"))).alias("n_capitals"),
+        F.array_min("windows").alias("lowest_window")).alias("s"))
 
 
 def base_failed(s: Column) -> Column:
@@ -128,23 +132,32 @@ def _distance() -> Column:
                   for i in range(D)])
 
 
+def _one_per_text(points: DataFrame, *by: str) -> DataFrame:
+    """One point for each ``copy`` in a group, so that a text counts once however often it was copied."""
+    return points.groupBy(*by, "copy").agg(*[F.min(f"x{i}").alias(f"x{i}") for i in range(D)])
+
+
 def fit_groups(stats: DataFrame, work_dir: str) -> DataFrame:
     """One row per (lang, source) with the robust centre, spread and distance scale of its group.
 
     ``stats`` has ``lang``, ``source`` and the struct ``s`` of
-    :func:`with_statistics`. Documents that fail the base rules take no part.
-    A source with fewer than ``MIN_GROUP`` documents is judged with the other
-    small sources of its language; when even those are fewer, there is no row
-    and its documents are not judged. Null is a language or source of its own.
+    :func:`with_statistics`. Documents that fail the base rules take no part,
+    and copies of a text count once. A source with fewer than ``MIN_GROUP``
+    texts is judged with the other small sources of its language. Null is a
+    language or source of its own.
     """
-    fit = stats.filter(~base_failed(F.col("s")))
-    sizes = fit.groupBy("lang", "source").agg(F.count("*").alias("n"))
+    x = [F.col(f"x{i}") for i in range(D)]
+    texts = stats.filter(~base_failed(F.col("s"))).select("lang", "source", "s.lowest_window", *_vector(F.col("s")))
+    # Unrelated texts can share a common phrase, but then seldom also their rounded statistics.
+    texts = texts.withColumn("copy", F.xxhash64("lowest_window", *[F.round(c / floor) for c, (_, floor) in zip(x, FEATURES)]))
+    texts = materialize(_one_per_text(texts, "lang", "source"), f"{work_dir}/texts")
+    sizes = texts.groupBy("lang", "source").agg(F.count("*").alias("n"))
     groups = sizes.select("lang", "source", F.xxhash64(
         "lang", F.isnull("lang"), F.when(F.col("n") >= MIN_GROUP, F.struct(F.isnull("source"), "source"))).alias("grp"))
     groups = materialize(groups, f"{work_dir}/groups")
     same = lambda a, b: a["lang"].eqNullSafe(b["lang"]) & a["source"].eqNullSafe(b["source"])
-    points = materialize(
-        fit.join(groups, same(fit, groups)).select("grp", *_vector(F.col("s"))), f"{work_dir}/points")
+    # Once more, for texts that several sources of a group have.
+    points = materialize(_one_per_text(texts.join(groups, same(texts, groups)), "grp"), f"{work_dir}/points")
 
     # Start: medians and spreads by coordinate, which outliers can't move far.
     mid = points.groupBy("grp").agg(F.count("*").alias("n"), *[

@@ -50,6 +50,16 @@ def test_outliers_go_and_clean_rows_stay_unchanged(spark):
     assert quality_rules.keep_good(spark, docs.limit(0)).count() == 0
 
 
+def test_copies_do_not_make_clean_rows_outliers(spark):
+    rng = random.Random(6)
+    clean = [(i, prose(rng, rng.randint(80, 500)), "en", f"s{i % 2}") for i in range(500)]
+    text = prose(rng, 300)
+    copies = [(1000 + i, text + f" copy {i}" * (i % 2), "en", f"s{i % 4}") for i in range(1500)]
+    docs = spark.createDataFrame(clean + copies, "doc_id long, text string, lang string, source string")
+    ids = [r.doc_id for r in quality_rules.keep_good(spark, docs).collect()]
+    assert sum(i < 1000 for i in ids) > 0.97 * len(clean) and sum(i >= 1000 for i in ids) == len(copies)
+
+
 def test_classifier_shrinks_small_sites_and_finds_bad_words(spark, tmp_path):
     rng = random.Random(3)
     rows, labels = [], []
