@@ -25,8 +25,10 @@ SYMBOLS = "#*$%&|<>"
 CORE_SHARE = 0.75
 #: Concentration steps; each one lowers the determinant of the core's covariance.
 STEPS = 3
-#: Groups with fewer documents are pooled over the sources of their language.
+#: Groups with fewer texts are pooled over the sources of their language, then over languages.
 MIN_GROUP = 200
+#: Number of the group for languages with too few texts of their own.
+REST = 0
 #: Squared distance, scaled so that a group's median is 1, beyond which a document is rejected:
 #: five times as far out as a typical document.
 MAX_DISTANCE = 25.0
@@ -143,26 +145,34 @@ def fit_groups(stats: DataFrame, work_dir: str) -> DataFrame:
     ``stats`` has ``lang``, ``source`` and the struct ``s`` of
     :func:`with_statistics`. Documents that fail the base rules take no part,
     and copies of a text count once. A source with fewer than ``MIN_GROUP``
-    texts is judged with the other small sources of its language. Null is a
-    language or source of its own.
+    texts is judged with the other small sources of its language, and where
+    those are too few, with all such languages together. Should even these
+    have fewer texts, the estimate for them is made from the whole table. Null
+    is a language or source of its own.
     """
     x = [F.col(f"x{i}") for i in range(D)]
     texts = stats.filter(~base_failed(F.col("s"))).select("lang", "source", "s.lowest_window", *_vector(F.col("s")))
     # Unrelated texts can share a common phrase, but then seldom also their rounded statistics.
     texts = texts.withColumn("copy", F.xxhash64("lowest_window", *[F.round(c / floor) for c, (_, floor) in zip(x, FEATURES)]))
     texts = materialize(_one_per_text(texts, "lang", "source"), f"{work_dir}/texts")
-    sizes = texts.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    groups = sizes.select("lang", "source", F.xxhash64(
-        "lang", F.isnull("lang"), F.when(F.col("n") >= MIN_GROUP, F.struct(F.isnull("source"), "source"))).alias("grp"))
-    groups = materialize(groups, f"{work_dir}/groups")
     same = lambda a, b: a["lang"].eqNullSafe(b["lang"]) & a["source"].eqNullSafe(b["source"])
+    sizes = materialize(texts.groupBy("lang", "source").agg(F.count("*").alias("n")), f"{work_dir}/sizes")
+    small = sizes.filter(F.col("n") < MIN_GROUP)
+    pools = materialize(texts.join(small, same(texts, small), "left_semi").groupBy(F.col("lang").alias("_lang")).agg(
+        F.count_distinct("copy").alias("pooled")), f"{work_dir}/pools")
+    groups = materialize(sizes.join(pools, F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
+        "lang", "source", F.when(F.col("n") >= MIN_GROUP, F.xxhash64("lang", F.isnull("lang"), "source", F.isnull("source")))
+        .when(F.col("pooled") >= MIN_GROUP, F.xxhash64("lang", F.isnull("lang"))).otherwise(REST).alias("grp")), f"{work_dir}/groups")
+    grouped = texts.join(groups, same(texts, groups)).select("grp", "copy", *x)
+    rest = grouped.filter(F.col("grp") == REST).agg(F.count_distinct("copy")).first()[0]
+    if 0 < rest < MIN_GROUP:
+        grouped = grouped.filter(F.col("grp") != REST).unionByName(texts.select(F.lit(REST).alias("grp"), "copy", *x))
     # Once more, for texts that several sources of a group have.
-    points = materialize(_one_per_text(texts.join(groups, same(texts, groups)), "grp"), f"{work_dir}/points")
+    points = materialize(_one_per_text(grouped, "grp"), f"{work_dir}/points")
 
     # Start: medians and spreads by coordinate, which outliers can't move far.
-    mid = points.groupBy("grp").agg(F.count("*").alias("n"), *[
-        F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(D)]).filter(
-        F.col("n") >= MIN_GROUP)
+    mid = points.groupBy("grp").agg(*[
+        F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(D)])
     start = [F.col(f"q{i}")[1].alias(f"m{i}") for i in range(D)] + [
         (F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) + floor ** 2 if i == j else F.lit(0.0)).alias(f"c{i}_{j}")
         for i, j in LOWER for floor in [FEATURES[i][1]]]
@@ -183,7 +193,7 @@ def fit_groups(stats: DataFrame, work_dir: str) -> DataFrame:
 
 
 def judge(stats: DataFrame, fitted: DataFrame) -> DataFrame:
-    """``stats`` with ``base_failed``, ``distance`` (null where not judged) and ``kept``.
+    """``stats`` with ``base_failed``, ``distance`` (null where ``fitted`` has no such language and source) and ``kept``.
 
     A column of ``stats`` with one of these names is replaced.
     """

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from staffline.llm import mixing, preferences, quality_classifier, quality_rules, top_k, url_filters
@@ -60,6 +61,17 @@ def test_copies_do_not_make_clean_rows_outliers(spark):
     assert sum(i < 1000 for i in ids) > 0.97 * len(clean) and sum(i >= 1000 for i in ids) == len(copies)
 
 
+@pytest.mark.parametrize("n", [3, 60])
+def test_rare_languages_are_judged(spark, n):
+    rng = random.Random(7)
+    rows = [(i, prose(rng, rng.randint(80, 500)), "en", "a") for i in range(400)]
+    rows += [(1000 + i, prose(rng, rng.randint(80, 500)), f"x{i % 5}", "a") for i in range(5 * n)]
+    rows += [(5000 + i, " ".join(w + "%%%" for w in prose(rng, 200).split()), f"x{i}", "a") for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    ids = [r.doc_id for r in quality_rules.keep_good(spark, docs).collect()]
+    assert max(ids) < 5000 and len(ids) > 0.97 * (len(rows) - 2)
+
+
 def test_classifier_shrinks_small_sites_and_finds_bad_words(spark, tmp_path):
     rng = random.Random(3)
     rows, labels = [], []
