@@ -38,16 +38,13 @@ def _repeated_words(windows: Column) -> Column:
     """How many words lie in a 3-word window that occurs twice or more.
 
     ``windows`` has a hash per window. Most texts repeat none. For the others
-    the low part of each hash is replaced by the window's position, so that
-    one sort of plain longs brings equal windows together.
+    one sort of hashes with their positions brings equal windows together.
     """
     n = F.size(windows).cast("long")
-    div = lambda a, b: F.call_function("div", a, b)
-    keys = F.sort_array(F.transform(
-        windows, lambda h, i: F.coalesce(div(F.shiftrightunsigned(h, 2), n) * n + i, F.lit(0))))
+    keys = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("at"))))
     starts = let(keys, lambda ks: F.sort_array(F.transform(
-        F.filter(ks, lambda k, i: (div(k, n) == div(F.get(ks, i + 1), n)) | (div(k, n) == div(F.get(ks, i - 1), n))),
-        lambda k: k % n)))
+        F.filter(ks, lambda k, i: (k["hash"] == F.get(ks, i + 1)["hash"]) | (k["hash"] == F.get(ks, i - 1)["hash"])),
+        lambda k: k["at"])))
     covered = let(starts, lambda s: F.aggregate(
         F.transform(s, lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(s, i + 1), x + 3) - x)),
         F.lit(0).cast("long"), lambda a, b: a + b))

@@ -37,6 +37,11 @@ def test_statistics_equal_a_plain_count(spark):
         assert tuple(r[c] for c in names) == plain_counts(texts[r.id]), texts[r.id]
 
 
+def test_close_hashes_are_not_repeats(spark):
+    windows = spark.createDataFrame([([0, 1, 1 << 40, 1 << 40],), ([-5, 7, -5, 8, 9, 7],)], "w array<long>").repartition(1)
+    assert sorted(r[0] for r in windows.select(quality_rules._repeated_words(F.col("w"))).collect()) == [4, 8]
+
+
 def test_outliers_go_and_clean_rows_stay_unchanged(spark):
     rng = random.Random(2)
     clean = [(i, prose(rng, rng.randint(80, 500)), "en", None if i % 2 else "a", i) for i in range(900)]
