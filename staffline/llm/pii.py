@@ -22,10 +22,8 @@ KINDS = ("email", "ip", "card", "phone")
 CONTEXT_WORDS = 2
 #: Rounds in which patterns and identifiers score each other.
 ROUNDS = 3
-#: A pattern needs this many different seeds, and this share of all seed mentions. Each mention
-#: has one pattern, so the share bounds how many patterns there can be: 10,000.
+#: A pattern needs this many different seeds.
 MIN_SEEDS = 5
-MIN_SHARE = 1e-4
 MIN_CONFIDENCE = 0.8
 
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -92,8 +90,8 @@ def _mentions(batches):
         yield pd.DataFrame(rows, columns=["pattern", "instance", "kind"], dtype=object)
 
 
-def learn_patterns(docs: DataFrame, work_dir: str, text: str = "text") -> dict[str, str]:
-    """The patterns that announce personal data, each with its kind.
+def learn_patterns(docs: DataFrame, work_dir: str, text: str = "text") -> DataFrame:
+    """``(pattern, kind)``: the patterns that announce personal data.
 
     A pattern's confidence in a kind is the mean belief of its different
     identifiers; a seed's belief is 1 for its kind, and an open candidate's is
@@ -101,12 +99,11 @@ def learn_patterns(docs: DataFrame, work_dir: str, text: str = "text") -> dict[s
     """
     graph = materialize(
         docs.select(F.coalesce(text, F.lit("")).alias("text")).mapInPandas(_mentions, "pattern string, instance string, kind string")
-        .filter("pattern <> ''").groupBy("pattern", "instance", "kind").agg(F.count("*").alias("n")), f"{work_dir}/graph")
-    seeds = graph.filter("kind is not null").groupBy("pattern", "kind").agg(
-        F.count("*").alias("seeds"), F.sum("n").alias("mentions"))
+        .filter("pattern <> ''").distinct(), f"{work_dir}/graph")
+    seeds = graph.filter("kind is not null").groupBy("pattern", "kind").agg(F.count("*").alias("seeds"))
     enough = materialize(seeds.filter(F.col("seeds") >= MIN_SEEDS), f"{work_dir}/seeds")
     # Only what shares a pattern with enough seeds can ever be believed.
-    near = materialize(graph.join(enough.select("pattern", F.col("kind").alias("target"), "seeds"), "pattern")
+    near = materialize(graph.join(enough.select("pattern", F.col("kind").alias("target")), "pattern")
                        .select("pattern", "target", "instance", F.col("kind").alias("own"),
                                (F.col("kind") == F.col("target")).cast("double").alias("seed")), f"{work_dir}/near")
     belief = near.withColumn("belief", F.coalesce("seed", F.lit(0.0)))
@@ -116,36 +113,49 @@ def learn_patterns(docs: DataFrame, work_dir: str, text: str = "text") -> dict[s
             best = near.filter("own is null").join(scores, ["pattern", "target"]).groupBy("instance", "target").agg(
                 F.max("confidence").alias("best"))
             belief = near.join(best, ["instance", "target"], "left").withColumn("belief", F.coalesce("seed", "best", F.lit(0.0)))
-    total = enough.agg(F.sum("mentions")).first()[0] or 0
-    sure = scores.filter(F.col("confidence") >= MIN_CONFIDENCE).join(
-        enough.withColumnRenamed("kind", "target").filter(F.col("mentions") >= MIN_SHARE * total), ["pattern", "target"])
-    return {r["pattern"]: r["target"] for r in sure.orderBy("confidence", F.desc("target")).collect()}
+    # Of several kinds, a pattern announces the surest.
+    return materialize(scores.filter(F.col("confidence") >= MIN_CONFIDENCE).groupBy("pattern").agg(
+        F.min(F.struct(-F.col("confidence"), "target"))["target"].alias("kind")), f"{work_dir}/patterns")
 
 
-def find_spans(text: Column, patterns: dict[str, str]) -> Column:
-    """``array<struct<kind, start, end>>`` by start, in code points, end exclusive; empty for null.
+def _possible_spans(text: Column) -> Column:
+    """Fixed spans with their kind, and open candidates with the pattern before them."""
+    names = ("start", "order", "end", "kind", "pattern")
 
-    Spans that a learned pattern adds have the kind ``<kind>_context``.
-    """
-    @F.pandas_udf("array<struct<kind:string,start:int,end:int>>")
+    @F.pandas_udf("array<struct<start:int,order:int,end:int,kind:string,pattern:string>>")
     def of(texts: pd.Series) -> pd.Series:
         out = []
         for t in texts:
             fixed = fixed_spans(t or "")
-            spans = [(a, k, b, KINDS[k]) for a, k, b in fixed]
-            if patterns:
-                for a, b in _open_candidates(t or "", fixed):
-                    kind = patterns.get(_context(t, a))
-                    if kind:
-                        spans.append((a, len(KINDS), b, f"{kind}_context"))
-            out.append([{"kind": name, "start": a, "end": b} for a, _, b, name in sorted(spans)])
+            spans = [(a, k, b, KINDS[k], None) for a, k, b in fixed]
+            spans += [(a, len(KINDS), b, None, _context(t, a)) for a, b in _open_candidates(t or "", fixed)]
+            out.append([dict(zip(names, s)) for s in spans])
         return pd.Series(out, dtype=object)
 
     return of(text)
 
 
-def redact(text: Column, patterns: dict[str, str]) -> Column:
-    """The text with every span replaced by its kind in brackets; overlapping spans become one. Null stays null."""
+def with_spans(docs: DataFrame, patterns: DataFrame, work_dir: str, keep: list[str], text: str = "text") -> DataFrame:
+    """The columns ``keep`` of each row of ``docs`` as the struct ``row``, and its personal data as ``found``.
+
+    ``found`` is an array of structs by ``start``, with ``end`` (exclusive, in
+    code points) and ``kind``; empty for null. Spans that a learned pattern
+    adds have the kind ``<kind>_context``. There can be any number of patterns:
+    they are joined to the candidates, and no process holds them all.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("id"), F.struct(*keep).alias("row"),
+                                   _possible_spans(F.col(text)).alias("spans")), f"{work_dir}/spans")
+    span = lambda s, kind: F.struct(s["start"].alias("start"), s["order"].alias("order"), s["end"].alias("end"), kind.alias("kind"))
+    candidates = rows.select("id", F.explode(F.filter("spans", lambda s: s["kind"].isNull())).alias("s")).withColumn("pattern", F.col("s")["pattern"])
+    announced = materialize(candidates.join(patterns, "pattern").groupBy("id").agg(
+        F.collect_list(span(F.col("s"), F.concat("kind", F.lit("_context")))).alias("announced")), f"{work_dir}/announced")
+    fixed = F.transform(F.filter("spans", lambda s: s["kind"].isNotNull()), lambda s: span(s, s["kind"]))
+    return rows.join(announced, "id", "left").select(
+        "row", F.when(F.col("announced").isNull(), fixed).otherwise(F.sort_array(F.concat(fixed, "announced"))).alias("found"))
+
+
+def redact(text: Column, found: Column) -> Column:
+    """The text with every span of ``found`` replaced by its kind in brackets; overlapping spans become one. Null stays null."""
     @F.pandas_udf("string")
     def of(texts: pd.Series, found: pd.Series) -> pd.Series:
         out = []
@@ -158,14 +168,14 @@ def redact(text: Column, patterns: dict[str, str]) -> Column:
             out.append("".join([*parts, t[at:]]) if parts else t)
         return pd.Series(out, dtype=object)
 
-    return of(text, find_spans(text, patterns))
+    return of(text, found)
 
 
 def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every document: counts by kind, a digest of the fixed spans, and all spans."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    patterns = learn_patterns(docs, new_run_dir(spark, "personal-data"))
-    found = docs.select("doc_id", find_spans(F.col("text"), patterns).alias("found"))
+    work = new_run_dir(spark, "personal-data")
+    found = with_spans(docs, learn_patterns(docs, work), work, ["doc_id"]).select("row.doc_id", "found")
     listed = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     fixed = F.filter("found", lambda s: s["kind"].isin(*KINDS))
@@ -177,6 +187,7 @@ def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redact_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with personal data replaced in ``text``, and ``n_chars`` brought up to date."""
-    patterns = learn_patterns(docs, new_run_dir(spark, "redaction"))
-    out = docs.withColumn("text", redact(F.col("text"), patterns))
+    work = new_run_dir(spark, "redaction")
+    found = with_spans(docs, learn_patterns(docs, work), work, docs.columns)
+    out = found.select(*[redact(F.col("row")["text"], F.col("found")).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out

@@ -91,7 +91,7 @@ def test_links_are_complete_in_crowded_cells(spark, tmp_path, monkeypatch, limit
 def test_empty_tables(spark, tmp_path):
     none = frame(spark, ODD).limit(0)
     assert simhash.near_duplicates(none, str(tmp_path / "a")).count() == 0
-    assert pii.learn_patterns(none, str(tmp_path / "b")) == {}
+    assert pii.learn_patterns(none, str(tmp_path / "b")).count() == 0
     assert byte_bpe.encode(none, byte_bpe.read_ranks()).count() == 0
 
 
@@ -104,19 +104,28 @@ def test_fixed_spans():
     assert pii.fixed_spans("") == [] and pii.fixed_spans("7" * 50_000) == []
 
 
+def learned(docs, tmp_path):
+    return {r.pattern: r.kind for r in pii.learn_patterns(docs, str(tmp_path / "w")).collect()}
+
+
 def test_patterns_learned_from_seeds_find_other_forms(spark, tmp_path):
     # Made-up phone numbers; the local ones have no fixed form.
     texts = [f"please call me: +1 555 010 {i:04d} today" for i in range(40)] + ["you can call me: 555-010-7777 now",
              "it was in version 555-010-7777 again", None, ""]
     docs = frame(spark, texts)
-    patterns = pii.learn_patterns(docs, str(tmp_path / "w"))
-    assert patterns == {"call me:": "phone"}
-    out = {r.doc_id: r.t for r in docs.select("doc_id", pii.redact(docs.text, patterns).alias("t")).collect()}
+    assert learned(docs, tmp_path) == {"call me:": "phone"}
+    out = {r.doc_id: r.text for r in pii.redact_documents(spark, docs).collect()}
     assert out[0] == "please call me: [PHONE] today"
     assert out[40] == "you can call me: [PHONE_CONTEXT] now"
     assert out[41] == texts[41] and out[42] is None and out[43] == ""
 
 
+def test_rare_wordings_count_in_large_tables(spark, tmp_path):
+    # Made-up addresses and phone numbers: 6 behind one wording, 70,000 mentions behind another.
+    docs = frame(spark, [f"please call me: +1 555 010 {i:04d} today" for i in range(6)] + ["".join(f"please write to: u{i}@example.com " for i in range(7000))] * 10)
+    assert learned(docs, tmp_path) == {"call me:": "phone", "write to:": "email"}
+
+
 @pytest.mark.parametrize("chunk", [7, 1 << 16])
 def test_token_counts_equal_the_tokenizer(spark, chunk):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER), "rb") as f:
