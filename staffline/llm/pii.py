@@ -33,7 +33,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_NUMBERED = re.compile(r"(?<![0-9A-Za-z])[A-Z]{0,4}[0-9][0-9A-Z().-]{4,}")
+# Groups may be parted by single blanks; the first alternative is an IBAN whose second group has only letters.
+_NUMBERED = re.compile(r"(?<![0-9A-Za-z])(?:[A-Z]{2}[0-9]{2}\x20[A-Z]{4}|\(?[A-Z]{0,4}[0-9])"
+                       r"(?:[0-9A-Z().-]|(?<=[0-9A-Z)])\x20(?=\(?[0-9])){4,}")
 
 
 def _luhn(digits: str) -> bool:
@@ -70,13 +72,11 @@ def _open_candidates(text: str, taken: list) -> list[tuple[int, int]]:
     """Spans with five or more digits outside the fixed ones."""
     if not _DIGIT.search(text):
         return []
-    spans = [m.span() for m in _NUMBERED.finditer(text) if len(_DIGIT.findall(m[0])) >= 5]
-    out, k = [], 0
-    for a, b in spans:
-        while k < len(taken) and taken[k][2] <= a:
-            k += 1
-        if not any(s < b and e > a for s, _, e in taken[max(0, k - 4):k + 4]):
-            out.append((a, b))
+    out, free = [], 0
+    for start, _, end in [*taken, (len(text), 0, len(text))]:
+        if start > free:
+            out += [m.span() for m in _NUMBERED.finditer(text, free, start) if len(_DIGIT.findall(m[0])) >= 5]
+        free = max(free, end)
     return out
 
 

@@ -104,6 +104,15 @@ def test_fixed_spans():
     assert pii.fixed_spans("") == [] and pii.fixed_spans("7" * 50_000) == []
 
 
+def test_candidates_in_groups():
+    # Made-up numbers.
+    text = ("call me: (555) 123-4567 or 555 123 4567, pay DE89 3704 0044 0532 0130 00 or GB29 NWBK 6016 1331 9268 19 "
+            "in 2 days from 555 010 7777 10.0.0.1 on")
+    found = [(pii._context(text, a), text[a:b].strip()) for a, b in pii._open_candidates(text, pii.fixed_spans(text))]
+    assert found == [("call me:", "(555) 123-4567"), ("123-4567 or", "555 123 4567"), ("4567, pay", "DE89 3704 0044 0532 0130 00"),
+                     ("00 or", "GB29 NWBK 6016 1331 9268 19"), ("days from", "555 010 7777")]
+
+
 def learned(docs, tmp_path):
     return {r.pattern: r.kind for r in pii.learn_patterns(docs, str(tmp_path / "w")).collect()}
 
