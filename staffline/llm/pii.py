@@ -90,16 +90,13 @@ def _mentions(batches):
         yield pd.DataFrame(rows, columns=["pattern", "instance", "kind"], dtype=object)
 
 
-def learn_patterns(docs: DataFrame, work_dir: str, text: str = "text") -> DataFrame:
-    """``(pattern, kind)``: the patterns that announce personal data.
+def _sure_patterns(graph: DataFrame, work_dir: str) -> DataFrame:
+    """``(pattern, kind, confidence)`` of the patterns that are sure by the seeds in ``graph``.
 
     A pattern's confidence in a kind is the mean belief of its different
     identifiers; a seed's belief is 1 for its kind, and an open candidate's is
-    that of the best pattern before it. Patterns without preceding words don't count.
+    that of the best pattern before it.
     """
-    graph = materialize(
-        docs.select(F.coalesce(text, F.lit("")).alias("text")).mapInPandas(_mentions, "pattern string, instance string, kind string")
-        .filter("pattern <> ''").distinct(), f"{work_dir}/graph")
     seeds = graph.filter("kind is not null").groupBy("pattern", "kind").agg(F.count("*").alias("seeds"))
     enough = materialize(seeds.filter(F.col("seeds") >= MIN_SEEDS), f"{work_dir}/seeds")
     # Only what shares a pattern with enough seeds can ever be believed.
@@ -114,8 +111,32 @@ def learn_patterns(docs: DataFrame, work_dir: str, text: str = "text") -> DataFr
                 F.max("confidence").alias("best"))
             belief = near.join(best, ["instance", "target"], "left").withColumn("belief", F.coalesce("seed", "best", F.lit(0.0)))
     # Of several kinds, a pattern announces the surest.
-    return materialize(scores.filter(F.col("confidence") >= MIN_CONFIDENCE).groupBy("pattern").agg(
-        F.min(F.struct(-F.col("confidence"), "target"))["target"].alias("kind")), f"{work_dir}/patterns")
+    best = F.min(F.struct(-F.col("confidence"), "target"))
+    return materialize(scores.filter(F.col("confidence") >= MIN_CONFIDENCE).groupBy("pattern").agg(best.alias("best")).select(
+        "pattern", F.col("best")["target"].alias("kind"), (-F.col("best")["col1"]).alias("confidence")), f"{work_dir}/sure")
+
+
+def learn_patterns(docs: DataFrame, work_dir: str, text: str = "text") -> DataFrame:
+    """``(pattern, kind)``: the patterns that announce personal data.
+
+    What sure patterns announce becomes a seed wherever else it stands, until
+    that makes no further pattern sure. Patterns without preceding words don't
+    count.
+    """
+    graph = materialize(
+        docs.select(F.coalesce(text, F.lit("")).alias("text")).mapInPandas(_mentions, "pattern string, instance string, kind string")
+        .filter("pattern <> ''").distinct(), f"{work_dir}/graph")
+    sure = new = _sure_patterns(graph, f"{work_dir}/0")
+    step = 0
+    while not new.isEmpty():
+        step += 1
+        announced = graph.filter("kind is null").select("pattern", "instance").join(sure, "pattern").groupBy("instance").agg(
+            F.max_by("kind", F.struct("confidence", "kind")).alias("announced"))
+        seeded = materialize(graph.join(announced, "instance", "left").select(
+            "pattern", "instance", F.coalesce("kind", "announced").alias("kind")), f"{work_dir}/graph{step}")
+        new = materialize(_sure_patterns(seeded, f"{work_dir}/{step}").join(sure, "pattern", "left_anti"), f"{work_dir}/new{step}")
+        sure = sure.unionByName(new)
+    return sure.select("pattern", "kind")
 
 
 def _possible_spans(text: Column) -> Column:

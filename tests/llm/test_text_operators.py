@@ -135,6 +135,14 @@ def test_rare_wordings_count_in_large_tables(spark, tmp_path):
     assert learned(docs, tmp_path) == {"call me:": "phone", "write to:": "email"}
 
 
+def test_found_identifiers_vouch_for_other_wordings(spark, tmp_path):
+    # Made-up phone numbers: "my cell" never stands before one of fixed form.
+    docs = frame(spark, [f"please call me: +1 555 010 {i:04d} today" for i in range(60)]
+                 + [f"please call me: 555-010-{i:04d} or my cell 555-010-{i:04d} today" for i in range(6)]
+                 + ["my cell 555-020-0000 today", "in version 555-030-0000 of it"])
+    assert learned(docs, tmp_path) == {"call me:": "phone", "my cell": "phone"}
+
+
 @pytest.mark.parametrize("chunk", [7, 1 << 16])
 def test_token_counts_equal_the_tokenizer(spark, chunk):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER), "rb") as f:
