@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from bisect import bisect_left
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -25,6 +26,7 @@ from staffline.llm.text import kept, long_text_chunks
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 CHUNK, OVERLAP = 1 << 16, 1 << 10
+_MADE = "made from the text"
 
 
 class ByteBPE:
@@ -70,38 +72,59 @@ def _codec(rank_file: bytes) -> ByteBPE:
     return kept(("byte-bpe", hash(rank_file)), lambda: ByteBPE(rank_file))
 
 
-def encode(docs: DataFrame, rank_file: bytes, text: str = "text", chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
-    """``docs`` without ``text`` but with ``token_ids``, an array of int; empty for a null or empty text.
+def _with_tokens(docs: DataFrame, rank_file: bytes, text: str, chunk: int, overlap: int, schema: str, made) -> DataFrame:
+    """``docs`` without ``text`` but with the columns of ``schema``, which ``made(codec, ids)`` returns for each text.
 
-    A column of ``docs`` that is named ``token_ids`` is replaced. Strings that
-    look like special tokens are ordinary text.
+    Ids live only while ``made`` runs, so a batch takes no more memory than its texts and results.
     """
-    docs = docs.drop("token_ids")
+    names = [c.split()[0] for c in schema.split(", ")]
+    docs = docs.drop(*names)
     others = [c for c in docs.columns if c != text]
 
-    @F.pandas_udf("array<int>")
-    def whole(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf(schema)
+    def whole(texts: pd.Series) -> pd.DataFrame:
         codec = _codec(rank_file)
-        return pd.Series([codec.encode(t or "") for t in texts], dtype=object)
+        return pd.DataFrame([made(codec, codec.encode(t or "")) for t in texts], columns=names)
 
     @F.pandas_udf("array<int>")
     def starts(parts: pd.Series) -> pd.Series:
         return pd.Series([np.fromiter(pretokens.starts(p), dtype=np.int32) for p in parts], dtype=object)
 
-    @F.pandas_udf("array<int>")
-    def stitched(parts: pd.Series, found: pd.Series) -> pd.Series:
+    @F.pandas_udf(schema)
+    def stitched(parts: pd.Series, found: pd.Series) -> pd.DataFrame:
         codec, out = _codec(rank_file), []
         for p, f in zip(parts, found):
             t = "".join(p)
-            out.append(codec.encode(t, stitch(t, list(f), chunk, overlap)))
-        return pd.Series(out, dtype=object)
+            out.append(made(codec, codec.encode(t, stitch(t, list(f), chunk, overlap))))
+        return pd.DataFrame(out, columns=names)
 
-    short = docs.filter(F.coalesce(F.length(text) <= chunk, F.lit(True))).select(*others, whole(F.col(text)).alias("token_ids"))
+    short = docs.filter(F.coalesce(F.length(text) <= chunk, F.lit(True))).select(*others, whole(F.col(text)).alias(_MADE))
     parts = long_text_chunks(docs, text, chunk, overlap).select(
         "row", "keep", F.struct("k", F.substr("part", F.lit(1), F.lit(chunk)).alias("own"), starts("part").alias("starts")).alias("c"))
     joined = parts.groupBy("row").agg(F.first("keep").alias("keep"), F.sort_array(F.collect_list("c")).alias("c"))
-    long = joined.select(*[F.col("keep")[c].alias(c) for c in others], stitched("c.own", "c.starts").alias("token_ids"))
-    return short.unionByName(long)
+    long = joined.select(*[F.col("keep")[c].alias(c) for c in others], stitched("c.own", "c.starts").alias(_MADE))
+    return short.unionByName(long).select(*others, f"{_MADE}.*")
+
+
+def encode(docs: DataFrame, rank_file: bytes, text: str = "text", chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+    """``docs`` without ``text`` but with ``token_ids``, an array of int; empty for a null or empty text.
+
+    A column of ``docs`` that is named ``token_ids`` is replaced. Strings that
+    look like special tokens are ordinary text.
+    """
+    return _with_tokens(docs, rank_file, text, chunk, overlap, "token_ids array<int>", lambda codec, ids: (ids,))
+
+
+def round_trip_digests(docs: DataFrame, rank_file: bytes, text: str = "text", chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+    """``docs`` without ``text`` but with ``n_tokens`` and the SHA-256 of the ids, joined by commas, and of the bytes they decode to.
+
+    Each text is encoded once and decoded in the same place, so neither ids nor bytes leave the task.
+    """
+    def digests(codec, ids):
+        written = ",".join(map(str, ids.tolist())).encode()
+        return len(ids), sha256(written).hexdigest(), sha256(codec.decode(ids)).hexdigest()
+
+    return _with_tokens(docs, rank_file, text, chunk, overlap, "n_tokens long, ids_sha256 string, decoded_sha256 string", digests)
 
 
 def decode(ids: Column, rank_file: bytes) -> Column:
@@ -121,11 +144,7 @@ def read_ranks(tokenizer_dir: str | None = None, name: str = RANKS) -> bytes:
 
 def run_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
-    ranks = read_ranks()
-    ids = encode(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"), ranks)
-    return ids.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
+    return round_trip_digests(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"), read_ranks())
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def blanks_only(text: Column) -> Column:
     """``text`` with tab, line feed, vertical tab, form feed and carriage return made blanks.
 
@@ -58,9 +57,9 @@ def long_text_chunks(docs: DataFrame, text: str, chunk: int, overlap: int) -> Da
     text is worked on by many tasks.
     """
     others = [c for c in docs.columns if c != text]
-    # The lone flag keeps the struct valid when there are no other columns.
+    # The lone flag keeps the struct valid when there are no other columns; no table has a column without a name.
     rows = docs.filter(F.length(text) > chunk).select(
-        F.monotonically_increasing_id().alias("row"), F.struct(F.lit(True).alias("_"), *others).alias("keep"), F.col(text).alias("_text"))
+        F.monotonically_increasing_id().alias("row"), F.struct(F.lit(True).alias(""), *others).alias("keep"), F.col(text).alias("_text"))
     starts = F.sequence(F.lit(0), F.length("_text") - 1, F.lit(chunk))
     return rows.select("row", "keep", "_text", F.posexplode(starts).alias("k", "at")).select(
         "row", "keep", "k", F.substr("_text", F.col("at") + 1, F.lit(chunk + overlap)).alias("part")).repartition("row", "k")

@@ -1,5 +1,6 @@
 """Near duplicates, personal data, token counts and encoding against plain versions of the same."""
 
+import hashlib
 import os
 import random
 import re
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from staffline.llm import byte_bpe, pii, pretokens, simhash, token_counts
 
 ODD = [None, "", " \n\t ", "one", "two words", "A bé c  d", "x" * 5000, "the same line\n" * 40]
-SCHEMA = "doc_id long, text string, fingerprint string, token_ids string, n_tokens string, row string, k int"
+SCHEMA = "doc_id long, text string, fingerprint string, token_ids string, n_tokens string, row string, _ int"
 
 
 def frame(spark, texts):
@@ -163,3 +164,8 @@ def test_encoding_equals_the_library_and_decodes_back(spark, chunk, overlap):
     for r in ids.select("doc_id", "token_ids", byte_bpe.decode(ids.token_ids, ranks).alias("raw")).collect():
         assert r.token_ids == library.encode_ordinary(texts[r.doc_id] or "")
         assert bytes(r.raw) == (texts[r.doc_id] or "").encode()
+    hexed = lambda data: hashlib.sha256(data).hexdigest()
+    for r in byte_bpe.round_trip_digests(frame(spark, texts), ranks, chunk=chunk, overlap=overlap).collect():
+        want = library.encode_ordinary(texts[r.doc_id] or "")
+        assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (
+            len(want), hexed(",".join(map(str, want)).encode()), hexed((texts[r.doc_id] or "").encode()))
