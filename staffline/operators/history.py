@@ -189,9 +189,12 @@ def _in_group(last_pair: str, group: str) -> F.Column:
     return F.when(F.col(last_pair)["g"] == F.col(group), F.col(last_pair)["v"])
 
 
-def build_versions(accepted: DataFrame) -> DataFrame:
+def build_versions(accepted: DataFrame, *more: str) -> DataFrame:
     """Turn accepted events into versions (without emp_sk).
 
+    ``more`` names columns of the opening event to keep, such as ``own_status``,
+    the status before a termination.
+
     Within an employee-day: running count of openers (``_seg``), attributes
     carried forward inside a segment, and the next event. Across days, a
     per-employee scan of day summaries gives the spell and attributes
@@ -245,12 +248,12 @@ def build_versions(accepted: DataFrame) -> DataFrame:
     status = F.when(next_kind == TERM, F.lit(S.TERMINATED)).otherwise(F.col("own_status"))
     versions = rows.select(
         "emp_id", *attrs, status.alias("status"),
-        F.col("day").alias("start_date"), end_date.alias("end_date"))
+        F.col("day").alias("start_date"), end_date.alias("end_date"), *more)
     keep = (F.col("end_date").isNull() | (F.col("end_date") != F.col("start_date"))
             | F.coalesce(F.col("status") == S.TERMINATED, F.lit(False)))
     return (versions.filter(keep)
             .withColumn("is_current", F.col("end_date").isNull())
-            .select(*S.VERSION_COLUMNS))
+            .select(*S.VERSION_COLUMNS, *more))
 
 
 def fold_events(openers: DataFrame, log: DataFrame, work_dir: str | None = None

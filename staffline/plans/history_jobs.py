@@ -142,18 +142,14 @@ def staged_before(staged: DataFrame, day) -> DataFrame:
 
 def apply_and_publish(prior: DataFrame, roster: DataFrame, log: DataFrame, batch_day,
                       out_dir: str) -> DataFrame:
-    """Apply the batch of ``batch_day`` to ``prior``, publish the new version,
-    write the batch's rejects and mark the batch applied."""
+    """Apply the batch of ``batch_day`` to ``prior``, publish the new version with
+    the batch's deliveries marked as applied, and write its rejects."""
     spark = prior.sparkSession
     batch = log.filter(file_day("source_file") == F.lit(batch_day).cast("date"))
     work = f"{out_dir}/_work/{uuid.uuid4().hex[:12]}"
     h = M.apply_event_batch(prior, roster, log, batch, work_dir=work)
-    path = storage.publish_version(h.dimension, f"{out_dir}/dimension")
-    tag = path.rsplit("/", 1)[1]
-    h.rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects/{tag}")
-    spark.createDataFrame([(dt.date.fromisoformat(str(batch_day)[:10]), tag)],
-                          "batch_day date, dimension_version string") \
-        .write.mode("append").parquet(f"{out_dir}/applied_batches")
+    path = storage.publish_version(h.dimension, f"{out_dir}/dimension", batch)
+    h.rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects/{path.rsplit('/', 1)[1]}")
     remove_own_folder(spark, work)
     return storage.read_version(spark, path)
 
@@ -161,23 +157,17 @@ def apply_and_publish(prior: DataFrame, roster: DataFrame, log: DataFrame, batch
 def incremental_replay(roster: DataFrame, staged: DataFrame, out_dir: str) -> DataFrame:
     """Bootstrap, then apply every file day's batch in order, one version per batch.
 
-    Resumes after the last batch recorded as applied. The batch days are a
+    Resumes with the batches that no version contains yet. The batch days are a
     short list of dates (one per file day), read to the driver to drive the
     loop; all event work stays in Spark.
     """
     spark = roster.sparkSession
     dim_root = f"{out_dir}/dimension"
-    applied_path = f"{out_dir}/applied_batches"
     if storage.latest_version_path(spark, dim_root) is None:
         storage.publish_version(initial_versions(roster), dim_root)
-    done = set()
-    if storage.exists(spark, applied_path):
-        done = {r[0] for r in spark.read.parquet(applied_path).select("batch_day").collect()}
-    days = sorted(r[0] for r in staged.select(file_day("source_file").alias("d"))
+    days = sorted(r[0] for r in storage.not_applied(staged, dim_root).select(file_day("source_file").alias("d"))
                   .distinct().collect() if r[0] is not None)
     for d in days:
-        if d in done:
-            continue
         prior = storage.read_latest(spark, dim_root)
         log = staged_through(staged, d)
         apply_and_publish(prior, roster, log, d, out_dir)
@@ -325,7 +315,7 @@ def cast_salaries(staged: DataFrame) -> DataFrame:
     spelled = F.filter(F.regexp_extract_all("new_hire_details", F.lit(r'"salary"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1)),
                        lambda x: x.try_cast("double") == F.col("_read").try_cast("double"))
     return (staged.select("log_id", "new_hire_details", fields.alias("_fields"))
-            .filter(F.map_contains_key("_fields", "salary")).withColumn("_read", read)
+            .filter(J.is_object(J.parse_whole(F.col("new_hire_details"))) & F.map_contains_key("_fields", "salary")).withColumn("_read", read)
             .select("log_id", F.coalesce(F.get(spelled, F.lit(0)), "_read").alias("salary_text"))
             .withColumn("salary", decimal_from_text(F.col("salary_text"))))
 
