@@ -55,7 +55,7 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
             found.append((start, 0, free))
     if _DIGIT.search(text):
         found += [(*m.span()[:1], 1, m.end()) for m in _IP.finditer(text)
-                  if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+                  if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split(".")))]
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 12 <= len(digits) <= 19 and _luhn(digits):

@@ -102,6 +102,7 @@ def test_fixed_spans():
     found = [(pii.KINDS[k], text[a:b]) for a, k, b in pii.fixed_spans(text)]
     assert found == [("email", "a@b.com"), ("email", "_x@foo.org"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8"),
                      ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
+    assert pii.fixed_spans("0" * 5000 + ".1.0.255") == [(0, 1, 5008)]  # more digits than Python converts
     assert pii.fixed_spans("") == [] and pii.fixed_spans("7" * 50_000) == []
 
 
