@@ -2,8 +2,8 @@
 
 A logistic regression scores each document. Scores are then averaged by site
 and by section, and sparse averages are shrunk: a section's towards its site's
-and a site's towards the global one, as strongly as the spread between groups
-suggests (empirical Bayes). The section's average replaces the global one as
+and a site's towards the global one, the more so the less groups differ beyond
+chance (empirical Bayes). The section's average replaces the global one as
 the prior that the document's own evidence updates.
 """
 
@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffline.llm.url_filters import host, path
 from staffline.session import materialize, new_run_dir
 
 #: The classifier is fitted on at most this many labelled documents, chosen by a hash of their ids.
@@ -51,25 +52,42 @@ def _hashing() -> HashingTF:
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
 
 
-def _strength(mean: Column, spread: Column) -> Column:
-    """How many documents a prior is worth: few if groups differ much, many if they are alike."""
-    return F.least(F.lit(1e6), F.greatest(F.lit(1.0), mean * (1 - mean) / F.greatest(spread, F.lit(1e-9)) - 1))
+def _strength(groups: DataFrame, above: str) -> DataFrame:
+    """How many documents the average above a group is worth to it, as one row with ``strength``.
 
-
-def site_priors(scored: DataFrame) -> DataFrame:
-    """``(site, section, global_mean, prior)`` from ``scored(site, section, p)``, one row per section."""
-    sections = scored.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum("p").alias("sum_p"))
-    sites = sections.groupBy("site").agg(F.sum("n").alias("site_n"), F.sum("sum_p").alias("site_p"))
-    spread = lambda n, s, mean: F.sum(n * F.pow(s / n - mean, 2)) / F.sum(n)
-    whole = sites.agg((F.sum("site_p") / F.sum("site_n")).alias("global_mean"), F.lit(0).alias("one"))
-    s = sites.withColumn("one", F.lit(0)).join(whole, "one")
-    k = s.groupBy("one").agg(_strength(F.first("global_mean"), spread(F.col("site_n"), F.col("site_p"), F.col("global_mean"))).alias("k"))
-    s = s.join(k, "one").withColumn("site_mean", (F.col("site_p") + F.col("k") * F.col("global_mean")) / (F.col("site_n") + F.col("k")))
-    s = s.select(F.col("site").alias("_site"), "global_mean", "site_mean", "one")
-    t = sections.join(s, sections["site"].eqNullSafe(s["_site"]))
-    k2 = t.groupBy("one").agg(_strength(F.first("global_mean"), spread(F.col("n"), F.col("sum_p"), F.col("site_mean"))).alias("k2"))
-    return t.join(k2, "one").select("site", "section", "global_mean",
-                                    ((F.col("sum_p") + F.col("k2") * F.col("site_mean")) / (F.col("n") + F.col("k2"))).alias("prior"))
+    ``groups`` has ``n``, ``total`` and ``squares`` of the scores, and ``above`` names their larger group.
+    Averages of small groups differ by chance alone. Only what they differ beyond that speaks
+    against the average above. Where no group has two documents, all differences count as chance.
+    """
+    square = lambda total, n: total * total / n
+    sums = groups.groupBy(above).agg(
+        F.count("*").alias("groups"), F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum("squares").alias("squares"),
+        F.sum(square(F.col("total"), F.col("n"))).alias("between"), (F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("uneven"))
+    t = sums.agg(F.sum("groups").alias("groups"), F.count("*").alias("above"), F.sum("n").alias("n"), F.sum("squares").alias("squares"),
+                 F.sum("between").alias("between"), F.sum(square(F.col("total"), F.col("n"))).alias("whole"), F.sum("uneven").alias("uneven"))
+    free = F.col("n") - F.col("groups")
+    chance = F.when(free > 0, (F.col("squares") - F.col("between")) / F.greatest(free, F.lit(1)))
+    beyond = (F.col("between") - F.col("whole") - (F.col("groups") - F.col("above")) * chance) / F.greatest(F.col("n") - F.col("uneven"), F.lit(1e-9))
+    return t.select(F.when(beyond > 1e-12, F.least(F.lit(1e6), F.greatest(F.lit(1e-3), chance / beyond))).otherwise(1e6).alias("strength"), F.lit(0).alias("one"))
+
+
+def site_averages(scored: DataFrame) -> DataFrame:
+    """One row per section of ``scored(site, section, p)`` with what :func:`prior` needs."""
+    sections = scored.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum("p").alias("total"), F.sum(F.col("p") * F.col("p")).alias("squares"))
+    sites = sections.groupBy("site").agg(*[F.sum(c).alias(c) for c in ("n", "total", "squares")]).withColumn("one", F.lit(0))
+    whole = sites.groupBy("one").agg((F.sum("total") / F.sum("n")).alias("global_mean"))
+    whole = whole.join(_strength(sites, "one").withColumnRenamed("strength", "site_strength"), "one").join(
+        _strength(sections, "site").withColumnRenamed("strength", "section_strength"), "one")
+    sites = sites.join(whole, "one").select(F.col("site").alias("_site"), F.col("n").alias("site_n"), F.col("total").alias("site_total"),
+                                            "global_mean", "site_strength", "section_strength")
+    return sections.join(sites, sections["site"].eqNullSafe(sites["_site"])).drop("_site", "squares")
+
+
+def prior(p: Column) -> Column:
+    """What a document's section and site say about it, without its own score ``p``."""
+    site = (F.col("site_total") - p + F.col("site_strength") * F.col("global_mean")) / (F.col("site_n") - 1 + F.col("site_strength"))
+    section = (F.col("total") - p + F.col("section_strength") * site) / (F.col("n") - 1 + F.col("section_strength"))
+    return F.least(F.greatest(section, F.lit(1e-6)), F.lit(1 - 1e-6))
 
 
 def classify(docs: DataFrame, labels: DataFrame, work_dir: str, site: str = "source", section: str = "lang") -> DataFrame:
@@ -84,16 +102,24 @@ def classify(docs: DataFrame, labels: DataFrame, work_dir: str, site: str = "sou
     t = docs.select("doc_id", F.col(site).alias("site"), F.col(section).alias("section"), tokens(F.col("text")).alias("tokens"))
     good = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-6)), F.lit(1 - 1e-6))
     scored = materialize(model.transform(_hashing().transform(t)).select("doc_id", "site", "section", good.alias("p")), f"{work_dir}/scored")
-    priors = materialize(site_priors(scored), f"{work_dir}/priors").withColumnsRenamed({"site": "_site", "section": "_section"})
+    averages = materialize(site_averages(scored), f"{work_dir}/averages").withColumnsRenamed({"site": "_site", "section": "_section"})
     odds = lambda p: p / (1 - p)
-    joined = scored.join(priors, scored["site"].eqNullSafe(priors["_site"]) & scored["section"].eqNullSafe(priors["_section"]))
+    joined = scored.join(averages, scored["site"].eqNullSafe(averages["_site"]) & scored["section"].eqNullSafe(averages["_section"])).withColumn(
+        "prior", prior(F.col("p")))
     combined = odds(F.col("p")) * odds(F.col("prior")) / odds(F.col("global_mean"))
     return joined.select("doc_id", F.col("p").alias("text_score"), "prior", (combined / (1 + combined)).alias("score")).withColumn(
         "kept", F.col("score") >= MIN_SCORE)
 
 
 def run_quality_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A quality score for every document; toxic documents count as bad. Sources are sites, their languages sections."""
+    """A quality score for every document; toxic documents count as bad.
+
+    Host and first part of the path come from the page with the document's
+    number; documents without a page share one site.
+    """
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select(
         "doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
-    return classify(spark.read.parquet(f"{tables_dir}/documents.parquet"), labels, new_run_dir(spark, "quality-classifier"))
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select(
+        F.col("page_id").alias("doc_id"), host(F.col("url")).alias("host"), F.split_part(path(F.col("url")), F.lit("/"), F.lit(2)).alias("section"))
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text").join(pages, "doc_id", "left")
+    return classify(docs, labels, new_run_dir(spark, "quality-classifier"), "host", "section")

@@ -90,9 +90,45 @@ def test_classifier_shrinks_small_sites_and_finds_bad_words(spark, tmp_path):
     assert len(got) == 601
     held_out = [got[i].kept == good for i, good in labels[300:]]
     assert sum(held_out) / len(held_out) > 0.95
-    priors = {(r.site, r.section): r for r in quality_classifier.site_priors(spark.createDataFrame(
-        [("big", "x", 0.2)] * 500 + [("other", "x", 0.8)] * 500 + [("tiny", "x", 0.0)], "site string, section string, p double")).collect()}
-    assert priors["big", "x"].prior < 0.25 and 0.05 < priors["tiny", "x"].prior < 0.5
+
+
+def priors(spark, rows):
+    scored = spark.createDataFrame(rows, "site string, section string, p double")
+    return [(r.site, r.section, r.p, r.prior) for r in quality_classifier.site_averages(scored).join(
+        scored, ["site", "section"]).withColumn("prior", quality_classifier.prior(F.col("p"))).collect()]
+
+
+def test_sparse_sites_get_the_prior_of_all(spark):
+    got = {r[:2]: r[3] for r in priors(spark, [("big", "x", p) for p in (0.1, 0.3)] * 250 + [("other", "x", p) for p in (0.7, 0.9)] * 250 + [("tiny", "x", 0.0)])}
+    assert got["big", "x"] < 0.25 and abs(got["tiny", "x"] - 0.5) < 0.01
+    rng = random.Random(2)
+    assert all(abs(r[3] - 0.5) < 0.05 for r in priors(spark, [(f"s{i}", "x", rng.random()) for i in range(1000)]))
+
+
+def test_priors_equal_a_plain_calculation(spark):
+    rng, rows = random.Random(6), []
+    for site in range(12):
+        for section in range(rng.randint(1, 4)):
+            rows += [(f"s{site}", f"p{section}", min(0.99, max(0.01, rng.gauss(0.3 + site / 30 + section / 15, 0.1)))) for _ in range(rng.randint(1, 30))]
+
+    def strength(of, above):
+        groups, parents = {}, {}
+        for r in rows:
+            groups.setdefault(of(r), []).append(r[2])
+            parents.setdefault(above(r), {}).setdefault(of(r), []).append(r[2])
+        mean = lambda v: sum(v) / len(v)
+        chance = sum((p - mean(g)) ** 2 for g in groups.values() for p in g) / (len(rows) - len(groups))
+        between = sum(len(g) * (mean(g) - mean([p for h in own.values() for p in h])) ** 2 for own in parents.values() for g in own.values())
+        uneven = sum(sum(len(g) ** 2 for g in own.values()) / sum(map(len, own.values())) for own in parents.values())
+        beyond = (between - (len(groups) - len(parents)) * chance) / (len(rows) - uneven)
+        return chance / beyond if beyond > 0 else 1e6
+
+    k_site, k_section = strength(lambda r: r[0], lambda r: 0), strength(lambda r: r[:2], lambda r: r[0])
+    overall = sum(r[2] for r in rows) / len(rows)
+    for site, section, p, found in priors(spark, rows):
+        of_site, of_section = [r[2] for r in rows if r[0] == site], [r[2] for r in rows if r[:2] == (site, section)]
+        site_mean = (sum(of_site) - p + k_site * overall) / (len(of_site) - 1 + k_site)
+        assert abs(found - (sum(of_section) - p + k_section * site_mean) / (len(of_section) - 1 + k_section)) < 1e-9
 
 
 def test_mix_meets_targets(spark, tmp_path):
