@@ -90,18 +90,23 @@ def prior(p: Column) -> Column:
     return F.least(F.greatest(section, F.lit(1e-6)), F.lit(1 - 1e-6))
 
 
-def classify(docs: DataFrame, labels: DataFrame, work_dir: str, site: str = "source", section: str = "lang") -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame, work_dir: str, site: str = "source", section: str = "lang",
+             places: DataFrame | None = None) -> DataFrame:
     """``(doc_id, text_score, prior, score, kept)`` for each row of ``docs``.
 
     ``site`` and ``section`` name the columns of the two levels; null is a
-    value of its own. Without labels of both classes every score is 1.
+    value of its own. With ``places``, one row per ``doc_id``, they are taken from there. Without labels of both classes every score is 1.
     """
     model = fit_classifier(docs.select("doc_id", "text"), labels, work_dir)
     if model is None:
         return docs.select("doc_id", *[F.lit(1.0).alias(c) for c in ("text_score", "prior", "score")], F.lit(True).alias("kept"))
-    t = docs.select("doc_id", F.col(site).alias("site"), F.col(section).alias("section"), tokens(F.col("text")).alias("tokens"))
+    levels = [F.col(site).alias("site"), F.col(section).alias("section")]
+    t = docs.select("doc_id", *([] if places is not None else levels), tokens(F.col("text")).alias("tokens"))
     good = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-6)), F.lit(1 - 1e-6))
-    scored = materialize(model.transform(_hashing().transform(t)).select("doc_id", "site", "section", good.alias("p")), f"{work_dir}/scored")
+    scored = model.transform(_hashing().transform(t)).select(*[c for c in t.columns if c != "tokens"], good.alias("p"))
+    if places is not None:  # joined to the scores, so that no text is shuffled
+        scored = scored.join(places.select("doc_id", *levels), "doc_id", "left")
+    scored = materialize(scored, f"{work_dir}/scored")
     averages = materialize(site_averages(scored), f"{work_dir}/averages").withColumnsRenamed({"site": "_site", "section": "_section"})
     odds = lambda p: p / (1 - p)
     joined = scored.join(averages, scored["site"].eqNullSafe(averages["_site"]) & scored["section"].eqNullSafe(averages["_section"])).withColumn(
@@ -121,5 +126,5 @@ def run_quality_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select(
         F.col("page_id").alias("doc_id"), host(F.col("url")).alias("host"), F.split_part(path(F.col("url")), F.lit("/"), F.lit(2)).alias("section"))
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text").join(pages, "doc_id", "left")
-    return classify(docs, labels, new_run_dir(spark, "quality-classifier"), "host", "section")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    return classify(docs, labels, new_run_dir(spark, "quality-classifier"), "host", "section", pages)
