@@ -20,6 +20,8 @@ from staffline.session import materialize, new_run_dir
 #: Rows of a block, of candidates as of queries; small tables still get ``MIN_BLOCKS`` blocks of candidates.
 BLOCK_ROWS = 8192
 MIN_BLOCKS = 16
+#: Candidates of a block that meet its queries at a time, which bounds a task's memory.
+SLICE_ROWS = 512
 MAX_BANDS = 1024
 #: The longest vectors, which give each query its first score to beat.
 SEEDS = 1024
@@ -39,32 +41,38 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
 
-def _best(query_ids, ids, scores, k):
-    """Each query's ``k`` best pairs: higher score first, then smaller id; ``-inf`` marks no pair."""
-    order = np.argsort(ids, kind="stable")
-    ids, scores = ids[order], scores[:, order]
-    top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-    value = np.take_along_axis(scores, top, axis=1)
-    row, at = np.nonzero(value > -np.inf)
-    return pd.DataFrame({"query_id": query_ids[row], "vec_id": ids[top[row, at]], "score": value[row, at].astype(np.int64)})
-
-
 def _search(k: int, rotation: np.ndarray):
     head = max(1, int(len(rotation) * HEAD_SHARE))
+    rest = lambda m: np.sqrt((m[:, head:] ** 2).sum(axis=1))
 
     def block(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        """Each query's ``k`` best pairs: higher score first, then smaller id."""
         if queries.empty or candidates.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         q, own, beat = _matrix(queries["v"]), queries["id"].to_numpy(), queries["beat"].to_numpy()
-        c, ids = _matrix(candidates["v"]), candidates["id"].to_numpy()
-        q_turned, c_turned = q @ rotation, c @ rotation
-        rest = lambda m: np.sqrt((m[:, head:] ** 2).sum(axis=1))
-        bound = q_turned[:, :head] @ c_turned[:, :head].T + np.outer(rest(q_turned), rest(c_turned))
-        # Scores are whole numbers, so half a unit covers rounding in the rotated products.
-        possible = bound >= beat[:, None] - 0.5
-        some = possible.any(axis=0)
-        scores = np.where(possible[:, some] & (own[:, None] != ids[some]), q @ c[some].T, -np.inf)
-        return _best(own, ids[some], scores, k)
+        q_turned = q @ rotation
+        q_rest = rest(q_turned)
+        # In order of ids, a later candidate never goes before an equal score.
+        candidates = candidates.sort_values("id")
+        best, best_ids = np.full((len(q), k), -np.inf), np.zeros((len(q), k), dtype=np.int64)
+        for at in range(0, len(candidates), SLICE_ROWS):
+            part = candidates.iloc[at:at + SLICE_ROWS]
+            c, ids = _matrix(part["v"]), part["id"].to_numpy()
+            c_turned = c @ rotation
+            bound = q_turned[:, :head] @ c_turned[:, :head].T + np.outer(q_rest, rest(c_turned))
+            # Scores are whole numbers, so half a unit covers rounding in the rotated products.
+            possible = bound >= beat[:, None] - 0.5
+            rows, some = possible.any(axis=1), possible.any(axis=0)
+            if not rows.any():
+                continue
+            allowed = possible[np.ix_(rows, some)] & (own[rows, None] != ids[some])
+            scores = np.hstack([best[rows], np.where(allowed, q[rows] @ c[some].T, -np.inf)])
+            all_ids = np.hstack([best_ids[rows], np.broadcast_to(ids[some], allowed.shape)])
+            top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            best[rows], best_ids[rows] = np.take_along_axis(scores, top, axis=1), np.take_along_axis(all_ids, top, axis=1)
+            beat = np.maximum(beat, best[:, -1])
+        row, place = np.nonzero(best > -np.inf)
+        return pd.DataFrame({"query_id": own[row], "vec_id": best_ids[row, place], "score": best[row, place].astype(np.int64)})
 
     return block
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import string
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffline.session import materialize, new_run_dir
@@ -55,6 +55,18 @@ def tokens(url: Column, host_: Column, path_: Column) -> Column:
         named("in path:", telling(F.split(path_, "/"))), named("query:", query))))
 
 
+def alike_tokens(labelled: DataFrame) -> DataFrame:
+    """``(token, item)`` for each token of ``labelled(tokens, bad)``: tokens that are always on the same pages are one item.
+
+    Rules can't tell such tokens apart, but every choice among them would be a
+    rule of its own, twice as many with each further token.
+    """
+    wide = lambda *parts: F.xxhash64("tokens", *parts).cast("decimal(20,0)")
+    places = labelled.select(F.explode("tokens").alias("token"), wide().alias("a"), wide(F.lit(1)).alias("b")).groupBy("token").agg(
+        F.count("*").alias("pages"), F.sum("a").alias("a"), F.sum("b").alias("b"))
+    return places.select("token", F.min("token").over(Window.partitionBy("pages", "a", "b")).alias("item"))
+
+
 def mine_rules(labelled: DataFrame) -> DataFrame:
     """``(key, needs, confidence)`` from ``labelled(tokens, bad)``: token sets whose pages are mostly bad.
 
@@ -83,11 +95,15 @@ def judge_urls(pages: DataFrame, labels: DataFrame, work_dir: str, id_column: st
     u = materialize(u.select("id", "host", "path", fixed_rule(F.col("host"), F.col("path")).alias("fixed"),
                              tokens(F.col("url"), F.col("host"), F.col("path")).alias("tokens")), f"{work_dir}/urls")
     known = labels.filter("bad is not null").select(F.col(id_column).alias("id"), "bad")
-    rules = materialize(mine_rules(u.join(known, "id").select("tokens", "bad")), f"{work_dir}/rules")
+    labelled = u.join(known, "id").select("tokens", "bad")
+    alike = materialize(alike_tokens(labelled), f"{work_dir}/alike")
     # URLs with the same tokens share their verdict, so each set is matched once.
-    sets = u.filter("fixed is null").select("tokens").distinct()
-    hits = (sets.select("tokens", F.explode("tokens").alias("key")).join(rules, "key")
-            .filter(F.size(F.array_except("needs", "tokens")) == 0)
+    sets = materialize(u.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token")).join(alike, "token")
+                       .groupBy("tokens").agg(F.collect_set("item").alias("items")), f"{work_dir}/sets")
+    baskets = labelled.join(sets, "tokens", "left").select(F.coalesce("items", F.array().cast("array<string>")).alias("tokens"), "bad")
+    rules = materialize(mine_rules(baskets), f"{work_dir}/rules")
+    hits = (sets.select("tokens", "items", F.explode("items").alias("key")).join(rules, "key")
+            .filter(F.size(F.array_except("needs", "items")) == 0)
             .groupBy("tokens").agg(F.max("confidence").alias("confidence")))
     # Written, its size is known: while it is small, pages needn't meet by their tokens.
     joined = u.join(materialize(hits, f"{work_dir}/hits"), "tokens", "left")
