@@ -314,9 +314,11 @@ def cast_salaries(staged: DataFrame) -> DataFrame:
     # The reader writes 1500.00 as 1500.0, so the number's own spelling is looked up.
     spelled = F.filter(F.regexp_extract_all("new_hire_details", F.lit(r'"salary"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1)),
                        lambda x: x.try_cast("double") == F.col("_read").try_cast("double"))
+    payload = J.parse_whole(F.col("new_hire_details"))
+    is_number = J.json_type(J.value_at(payload, "salary")).rlike(J.NUMERIC_TYPES)
     return (staged.select("log_id", "new_hire_details", fields.alias("_fields"))
-            .filter(J.is_object(J.parse_whole(F.col("new_hire_details"))) & F.map_contains_key("_fields", "salary")).withColumn("_read", read)
-            .select("log_id", F.coalesce(F.get(spelled, F.lit(0)), "_read").alias("salary_text"))
+            .filter(J.is_object(payload) & F.map_contains_key("_fields", "salary")).withColumn("_read", read)
+            .select("log_id", F.coalesce(F.when(is_number, F.get(spelled, F.lit(0))), "_read").alias("salary_text"))
             .withColumn("salary", decimal_from_text(F.col("salary_text"))))
 
 
