@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from staffline.llm import byte_bpe, pii, pretokens, simhash, token_counts
@@ -89,6 +90,12 @@ def test_links_are_complete_in_crowded_cells(spark, tmp_path, monkeypatch, limit
     assert same([roots.get(x, x) for x in signed]) == same(want)
 
 
+def test_plan_of_grid_cells_is_small(spark):
+    cells = spark.range(3).select(simhash._cells_nearby(simhash._counts(F.col("id"))).alias("cells"))
+    assert len(cells._jdf.queryExecution().optimizedPlan().expressions().mkString()) < 5000
+    assert [len(set(r.cells)) for r in cells.collect()] == [17, 18, 18]
+
+
 def test_empty_tables(spark, tmp_path):
     none = frame(spark, ODD).limit(0)
     assert simhash.near_duplicates(none, str(tmp_path / "a")).count() == 0
