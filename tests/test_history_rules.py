@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from staffline import schemas as S
 from staffline.functions.events import file_day
+from staffline.operators import history as H
 from staffline.operators import merge as M
 from staffline.operators.history import rebuild_history
 from staffline.plans.history_jobs import initial_versions
@@ -241,6 +242,26 @@ def test_fold_matches_event_by_event_model(spark, seed_value):
     assert len({x.emp_sk for x in got}) == len(got)
 
 
+@pytest.mark.parametrize("busy", [4, 10_000])
+def test_history_with_work_folder_matches_the_model(spark, out_dir, monkeypatch, busy):
+    monkeypatch.setattr(H, "BUSY", busy)
+    roster, log_rows = _random_case(random.Random(3), 150)
+    r, lg = frames(spark, roster, log_rows)
+    h = rebuild_history(r, lg, work_dir=out_dir)
+    want, want_rejects = model(roster, log_rows)
+    assert _bag(h.dimension.collect()) == Counter(want)
+    assert {x.log_id: x.reject_reason for x in h.rejects.collect()} == want_rejects
+    accepted = rebuild_history(r, lg).accepted
+    assert Counter(h.accepted.select(*H.FOLD_COLUMNS).collect()) == Counter(accepted.select(*H.FOLD_COLUMNS).collect())
+
+
+def test_fold_moves_each_event_once(spark):
+    roster, _ = frames(spark, [seed()], [])
+    events = H.roster_events(roster).localCheckpoint()
+    plan = H.fold_whole(events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_batches_applied_in_order_equal_the_rebuild(spark):
     roster, log_rows = _random_case(random.Random(5), 60)
     r, lg = frames(spark, roster, log_rows)
