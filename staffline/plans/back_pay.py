@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.functions.events import file_day
-from staffline.operators.keys import assign_surrogate_keys
-from staffline.plans.batch_changes import changed_stretches, known_events, versions_before_and_after
-from staffline.session import materialize, new_run_dir
+from staffline.operators.known import telling_events
+from staffline.plans.batch_changes import from_changed_stretches
+from staffline.session import new_run_dir
 from staffline.sources import tables
 
 DAYS_PER_YEAR = 365
@@ -27,17 +27,14 @@ def back_pay(roster: DataFrame, log: DataFrame, work_dir: str) -> DataFrame:
     folded, as known with and without the batch; most events are on time and cost nothing.
     """
     first, last = log.agg(F.min(file_day("source_file")), F.max(file_day("source_file"))).first()
-    events = materialize(known_events(roster, log, lambda day: F.trunc(day, "month")), f"{work_dir}/events")
+    events = telling_events(roster, log, work_dir, lambda day: F.trunc(day, "month"))
     later_runs = (F.last_day("batch_day") <= F.lit(last).cast("date")) & (F.col("batch_day") > F.lit(first).cast("date"))
-    stretches = changed_stretches(events, late_only=True).filter(later_runs)
-    stretches = materialize(assign_surrogate_keys(stretches, 0, "stretch"), f"{work_dir}/stretches")
-    versions = versions_before_and_after(events, stretches, work_dir).filter("salary is not null").join(
-        stretches.select("stretch", "emp_id", "batch_day"), "stretch")
 
     days = F.greatest(F.date_diff(F.least(F.coalesce("end_date", "batch_day"), "batch_day"), "start_date"), F.lit(0))
     change = F.sum(F.col("salary") * days * F.when(F.col("image") == 1, 1).otherwise(-1))
-    return versions.groupBy(F.last_day("batch_day").alias("month_end"), "emp_id").agg(
+    corrections = lambda versions: versions.filter("salary is not null").groupBy("emp_id", F.last_day("batch_day").alias("month_end")).agg(
         F.round(change / DAYS_PER_YEAR, 2).cast("decimal(20,2)").alias("correction")).filter("correction <> 0")
+    return from_changed_stretches(events, work_dir, corrections, late_only=True, only=later_runs).select("month_end", "emp_id", "correction")
 
 
 def run_back_pay(spark, tables_dir):
