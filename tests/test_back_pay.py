@@ -73,6 +73,15 @@ def test_late_raise_and_late_leaving(spark, out_dir):
     assert got == {(dt.date(2024, 2, 29), 1): Decimal("10.00"), (dt.date(2024, 3, 31), 2): Decimal("-34.00")}
 
 
+def test_corrections_stay_with_their_employee(spark, out_dir):
+    log = Log()
+    for n in range(60):
+        log.add("PROMOTION", when=at(n), salary=str(n + 1), file_day=day(n + n % 40))
+    plan = back_pay(*frames(spark, [seed()], log.rows), out_dir)._jdf.queryExecution().executedPlan().toString()
+    # Events move to their employee once for the changed stretches and once to be folded.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_empty_log(spark, out_dir):
     assert back_pay(*frames(spark, [seed()], []), out_dir).count() == 0
 
