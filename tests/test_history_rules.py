@@ -262,6 +262,25 @@ def test_fold_moves_each_event_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_written_history_is_numbered_without_moving_it(spark, out_dir):
+    roster, log_rows = _random_case(random.Random(4), 80)
+    dimension = rebuild_history(*frames(spark, roster, log_rows), key_offset=50, work_dir=out_dir).dimension
+    assert "Exchange" not in dimension._jdf.queryExecution().executedPlan().toString()
+    keys = [r.emp_sk for r in dimension.collect()]
+    assert len(set(keys)) == len(keys) and min(keys) > 50
+
+
+def test_rows_replaced_by_later_copies(spark, out_dir):
+    log = Log()
+    first = log.add("PROMOTION", when=at(1), file_day=day(1), salary="1")["event_id"]
+    log.add("PROMOTION", when=at(1), file_day=day(9), salary="2", event_id=first)
+    log.add("PROMOTION", emp=2, when=at(1), file_day=day(5), salary="3", event_id=first)
+    log.add("PROMOTION", when=at(2), file_day=day(2), salary="4")
+    _, lg = frames(spark, [seed()], log.rows)
+    found = H.with_replaced_from(lg, out_dir).orderBy("log_id").collect()
+    assert [r.replaced_from for r in found] == [day(5), day(5), None, None]
+
+
 def test_batches_applied_in_order_equal_the_rebuild(spark):
     roster, log_rows = _random_case(random.Random(5), 60)
     r, lg = frames(spark, roster, log_rows)
