@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from staffline.llm.text import kept, long_text_chunks
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 CHUNK, OVERLAP = 1 << 16, 1 << 10
+#: Texts whose ids are held as Python objects at a time.
+TEXTS_AT_ONCE = 256
+ARROW_TYPES = {"array<int>": pa.list_(pa.int32()), "long": pa.int64(), "string": pa.string()}
 _MADE = "made from the text"
 
 
@@ -75,16 +79,20 @@ def _codec(rank_file: bytes) -> ByteBPE:
 def _with_tokens(docs: DataFrame, rank_file: bytes, text: str, chunk: int, overlap: int, schema: str, made) -> DataFrame:
     """``docs`` without ``text`` but with the columns of ``schema``, which ``made(codec, ids)`` returns for each text.
 
-    Ids live only while ``made`` runs, so a batch takes no more memory than its texts and results.
+    Short texts stay in Arrow's memory but for a few at a time, as a batch can have thousands.
     """
-    names = [c.split()[0] for c in schema.split(", ")]
+    names, types = zip(*[c.split() for c in schema.split(", ")])
+    fields = [pa.field(n, ARROW_TYPES[t]) for n, t in zip(names, types)]
     docs = docs.drop(*names)
     others = [c for c in docs.columns if c != text]
 
-    @F.pandas_udf(schema)
-    def whole(texts: pd.Series) -> pd.DataFrame:
-        codec = _codec(rank_file)
-        return pd.DataFrame([made(codec, codec.encode(t or "")) for t in texts], columns=names)
+    @F.arrow_udf(schema)
+    def whole(texts: pa.Array) -> pa.Array:
+        codec, parts = _codec(rank_file), [pa.array([], pa.struct(fields))]
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            columns = zip(*[made(codec, codec.encode(t or "")) for t in texts.slice(at, TEXTS_AT_ONCE).to_pylist()])
+            parts.append(pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], fields=fields))
+        return pa.concat_arrays(parts)
 
     @F.pandas_udf("array<int>")
     def starts(parts: pd.Series) -> pd.Series:

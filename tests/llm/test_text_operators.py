@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import weakref
 
 import numpy as np
 import pytest
@@ -177,3 +178,17 @@ def test_encoding_equals_the_library_and_decodes_back(spark, chunk, overlap):
         want = library.encode_ordinary(texts[r.doc_id] or "")
         assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (
             len(want), hexed(",".join(map(str, want)).encode()), hexed((texts[r.doc_id] or "").encode()))
+
+
+def test_few_texts_have_their_ids_as_objects_at_a_time(spark):
+    """Ids of a whole batch of texts held as Python objects once took an executor's memory."""
+    alive = []
+
+    def count_alive(codec, ids):
+        alive.append(weakref.ref(ids))
+        return ids, sum(r() is not None for r in alive)
+
+    docs = spark.range(3000).select("id", F.lit("some text").alias("text")).coalesce(1)
+    made = byte_bpe._with_tokens(docs, byte_bpe.read_ranks(), "text", byte_bpe.CHUNK, byte_bpe.OVERLAP, "token_ids array<int>, held long", count_alive)
+    rows, most = made.agg(F.count("token_ids"), F.max("held")).first()
+    assert rows == 3000 and most <= 1000
