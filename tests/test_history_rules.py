@@ -349,3 +349,18 @@ def test_incremental_replay_lands_on_the_rebuild_and_resumes(spark, tmp_path):
     again = incremental_replay(r, lg, out).collect()
     assert storage.complete_versions(spark, out + "/dimension") == versions_before
     assert _bag(again) == _bag(final)
+
+
+def test_long_logs_are_sorted_in_more_tasks(spark, out_dir, monkeypatch):
+    """However few shuffle partitions are set, a task sorts no more events than fit in its memory."""
+    monkeypatch.setattr(H, "SORTED_PER_TASK", 5)
+    roster, log_rows = _random_case(random.Random(6), 80)
+    r, lg = frames(spark, roster, log_rows)
+    assert H.in_enough_tasks(lg, 80, "emp_id").rdd.getNumPartitions() == 17
+    assert _bag(rebuild_history(r, lg, work_dir=out_dir).dimension.collect()) == Counter(model(roster, log_rows)[0])
+
+
+def test_fold_sorts_each_event_once(spark):
+    roster, _ = frames(spark, [seed()], [])
+    plan = H.fold_whole(H.roster_events(roster).localCheckpoint())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
