@@ -367,12 +367,12 @@ def test_fold_sorts_each_event_once(spark):
 
 
 @pytest.mark.parametrize("busy", [0, 10_000])
-def test_as_of_values_with_overlapping_and_ended_versions(spark, monkeypatch, busy):
+def test_as_of_values_with_overlapping_and_ended_versions(spark, out_dir, monkeypatch, busy):
     monkeypatch.setattr(H, "BUSY", busy)
     date = lambda n: dt.date(2024, 1, n)
     version = lambda sk, emp, role, start, end: (sk, emp, "A", "B", "Sales", role, None, "Active", date(start), end and date(end), end is None)
     history = spark.createDataFrame([version(1, 1, "r1", 2, 5), version(2, 1, "r2", 5, 8), version(3, 2, "long", 1, None), version(4, 2, "short", 3, 5)], S.DIMENSION)
     asked = [(1, 2), (1, 3), (1, 5), (1, 6), (1, 8), (1, 9), (2, 4), (2, 6), (3, 6), (1, 6)]
     events = spark.createDataFrame([(i, emp, dt.datetime(2024, 1, n)) for i, (emp, n) in enumerate(asked)], "log_id long, emp_id long, event_timestamp timestamp_ntz")
-    found = {r.log_id: r.role_before for r in enrich_events_as_of(history, events).collect()}
+    found = {r.log_id: r.role_before for r in enrich_events_as_of(history, events, out_dir).collect()}
     assert [found[i] for i in range(len(asked))] == [None, "r1", "r1", "r2", "r2", None, "short", "long", None, "r2"]
