@@ -54,6 +54,12 @@ def test_identical_histories_have_no_difference(spark, folder):
     assert [(r.side, r.n) for r in extra] == [("left_only", 1)]
 
 
+def test_histories_meet_with_one_move(spark, folder):
+    dim = tables.dimension(spark, folder)
+    plan = hj.compare_histories(dim, dim.filter("emp_id > 0"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_approximate_reports_stay_within_their_bounds(spark, folder):
     staged = tables.staged_events(spark, folder)
     exact = {r.month: r.n for r in staged.groupBy(
