@@ -328,6 +328,20 @@ def test_batches_applied_twice_with_events_resent_for_others_equal_the_rebuild(s
         previous = last
 
 
+@pytest.mark.parametrize("short", [0, 100])
+def test_only_some_employees_are_folded(spark, out_dir, monkeypatch, short):
+    monkeypatch.setattr(H, "SHORT_LIST", short)
+    log = Log()
+    lost = log.add("PROMOTION", when=at(1), file_day=day(1), salary="1")["event_id"]
+    log.add("PROMOTION", when=at(2), file_day=day(2), salary="2")
+    log.add("PROMOTION", emp=2, when=at(1), file_day=day(5), salary="3", event_id=lost)
+    r, lg = frames(spark, [seed(), seed(emp=2)], log.rows)
+    versions, rejects, _ = H.fold_events(H.roster_events(r.filter("emp_id = 1")), lg, out_dir, only=r.filter("emp_id = 1").select("emp_id"))
+    want = rebuild_history(r, lg)
+    assert Counter(versions.collect()) == Counter(want.dimension.filter("emp_id = 1").select(*S.VERSION_COLUMNS).collect())
+    assert [(x.log_id, x.reject_reason) for x in rejects.collect()] == [(log.rows[0]["log_id"], S.DUPLICATE_EVENT)]
+
+
 def file_day_of(row):
     return dt.date.fromisoformat(row["source_file"][-15:-5])
 
